@@ -103,9 +103,9 @@ walk(from_id, to_id, hops, lvl, cur, path, weights) AS (
   WHERE w.lvl > 0),
 candidates AS (
   SELECT p.request_id, w.from_id, w.to_id, w.hops, w.path, w.weights,
-         list_reduce(list_prepend(CAST(0 AS DOUBLE), w.weights), (a, x) -> a + x) AS total_weight,
+         list_reduce(list_prepend(CAST(0 AS DOUBLE), w.weights), lambda a, x: a + x) AS total_weight,
          list_sum(list_transform(w.weights,
-                  x -> CAST(floor(x * 1e12 + 0.5) AS BIGINT))) AS cost
+                  lambda x: CAST(floor(x * 1e12 + 0.5) AS BIGINT))) AS cost
   FROM walk w JOIN pairs p ON p.from_id = w.from_id AND p.to_id = w.to_id
   WHERE w.lvl = 0),
 best AS (
