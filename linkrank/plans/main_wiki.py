@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import clean, paths, rank, search
+from linkrank.operators import clean, paths, rank, search, stats
 from linkrank.sources import tables
 
 
@@ -219,3 +219,64 @@ def main_nodes_for_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searchable titles are those of ranked articles; the rank value itself
     is not needed to match prefixes, so PageRank is skipped."""
     return unranked_nodes(spark, tables_dir)
+
+
+# --- statistics and data quality ------------------------------------------------
+
+def top_ranked_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.top_ranked(main_nodes(spark, tables_dir), k=100)
+
+
+def top_linked_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.top_linked(main_edges(spark, tables_dir), k=100)
+
+
+def wanted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.wanted_titles(article_links(spark, tables_dir), main_articles(spark, tables_dir))
+
+
+def orphan_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    articles, edges = main_graph(spark, tables_dir)
+    return stats.orphans(articles, edges)
+
+
+def dead_end_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    articles, edges = main_graph(spark, tables_dir)
+    return stats.dead_ends(articles, edges)
+
+
+def degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    edges = main_edges(spark, tables_dir)
+    return stats.degree_histogram(edges, rank.graph_vertices(edges))
+
+
+def namespace_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.namespace_summary(tables.wiki_page(spark, tables_dir),
+                                   tables.wiki_pagelinks(spark, tables_dir))
+
+
+def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.title_collisions(main_articles(spark, tables_dir))
+
+
+def page_row_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.page_row_conflicts(tables.wiki_page(spark, tables_dir))
+
+
+def redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.redirect_targets(main_edges(spark, tables_dir),
+                                  stats.redirect_ids(tables.wiki_page(spark, tables_dir)))
+
+
+def double_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.double_redirects(main_edges(spark, tables_dir),
+                                  stats.redirect_ids(tables.wiki_page(spark, tables_dir)))
+
+
+def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.reciprocal_links(main_edges(spark, tables_dir))
+
+
+def weakly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    edges = main_edges(spark, tables_dir)
+    return stats.weakly_connected_components(edges, rank.graph_vertices(edges))

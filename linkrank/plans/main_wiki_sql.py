@@ -252,3 +252,97 @@ SELECT search_id, position, page_id, title, rank FROM (
   FROM title_prefixes t JOIN nodes n ON starts_with(n.title, t.prefix)
   WHERE t.prefix IS NOT NULL AND length(t.prefix) >= 4)
 WHERE position <= 10"""
+
+TOP_RANKED_ARTICLES_SQL = "WITH RECURSIVE " + RANK_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY round(ln(rank), 9) DESC, title, page_id) AS INTEGER)
+       AS position, page_id, title, rank
+FROM nodes ORDER BY round(ln(rank), 9) DESC, title, page_id LIMIT 100"""
+
+TOP_LINKED_ARTICLES_SQL = "WITH " + GRAPH_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, dst) AS INTEGER) AS position,
+       dst AS page_id, count(*) AS in_edges
+FROM edges GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 100"""
+
+WANTED_PAGES_SQL = "WITH " + GRAPH_CTES + """
+SELECT to_title AS title, count(*) AS link_rows, count(DISTINCT from_id) AS linking_pages
+FROM ns0_links WHERE to_title NOT IN (SELECT title FROM articles) GROUP BY to_title"""
+
+ORPHAN_ARTICLES_SQL = "WITH " + GRAPH_CTES + """
+SELECT DISTINCT page_id FROM articles
+WHERE page_id NOT IN (SELECT dst FROM edges WHERE src <> dst)"""
+
+DEAD_END_ARTICLES_SQL = "WITH " + GRAPH_CTES + """
+SELECT DISTINCT page_id FROM articles WHERE page_id NOT IN (SELECT src FROM edges)"""
+
+DEGREE_HISTOGRAM_SQL = "WITH " + GRAPH_CTES + """,
+deg AS (
+  SELECT v.page_id,
+         (SELECT count(*) FROM edges e WHERE e.dst = v.page_id) AS din,
+         (SELECT count(*) FROM edges e WHERE e.src = v.page_id) AS dout
+  FROM vertices v)
+SELECT 'in' AS direction, din AS degree, count(*) AS vertex_count FROM deg GROUP BY din
+UNION ALL
+SELECT 'out', dout, count(*) FROM deg GROUP BY dout"""
+
+NAMESPACE_SUMMARY_SQL = """
+WITH ns AS (
+  SELECT page_namespace AS ns FROM wiki_page UNION SELECT pl_namespace FROM wiki_pagelinks
+  UNION SELECT pl_from_namespace FROM wiki_pagelinks)
+SELECT ns.ns,
+  (SELECT count(*) FROM wiki_page WHERE page_namespace = ns.ns) AS page_rows,
+  (SELECT count(DISTINCT page_id) FROM wiki_page WHERE page_namespace = ns.ns) AS distinct_pages,
+  (SELECT count(*) FROM wiki_pagelinks WHERE pl_from_namespace = ns.ns) AS links_from,
+  (SELECT count(*) FROM wiki_pagelinks WHERE pl_namespace = ns.ns) AS links_to
+FROM ns WHERE ns.ns IS NOT NULL"""
+
+TITLE_COLLISIONS_SQL = "WITH " + GRAPH_CTES + """
+SELECT title, list_sort(list(DISTINCT page_id)) AS page_ids FROM articles
+GROUP BY title HAVING count(DISTINCT page_id) >= 2"""
+
+PAGE_ROW_CONFLICTS_SQL = """
+SELECT page_id, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM wiki_page w2 WHERE w2.page_id = w.page_id))
+         AS distinct_rows,
+       list_sort(list(DISTINCT page_title) FILTER (WHERE page_title IS NOT NULL)) AS titles
+FROM wiki_page w GROUP BY page_id HAVING count(*) >= 2"""
+
+_REDIRECTS = """,
+redirects AS (SELECT DISTINCT page_id FROM wiki_page
+              WHERE page_namespace = 0 AND page_is_redirect = 1)
+"""
+
+REDIRECT_TARGETS_SQL = "WITH " + GRAPH_CTES + _REDIRECTS + """
+SELECT DISTINCT src AS redirect_id, dst AS target_id FROM edges
+WHERE src IN (SELECT page_id FROM redirects)"""
+
+DOUBLE_REDIRECTS_SQL = "WITH " + GRAPH_CTES + _REDIRECTS + """
+SELECT DISTINCT src AS redirect_id, dst AS via_id FROM edges
+WHERE src <> dst AND src IN (SELECT page_id FROM redirects)
+  AND dst IN (SELECT page_id FROM redirects)"""
+
+RECIPROCAL_LINKS_SQL = "WITH " + GRAPH_CTES + """
+SELECT DISTINCT a.src AS page_a, a.dst AS page_b FROM edges a JOIN edges b
+  ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst"""
+
+WEAKLY_CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + GRAPH_CTES + """,
+und AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+walk(page_id, reached) AS (
+  SELECT page_id, page_id FROM vertices
+  UNION
+  SELECT w.page_id, u.b FROM walk w JOIN und u ON u.a = w.reached)
+SELECT page_id, min(reached) AS component_id FROM walk GROUP BY page_id"""
+
+PAGERANK_TO_TOLERANCE_SQL = "WITH RECURSIVE " + GRAPH_CTES + """,
+pr(i, page_id, rank) AS (
+  SELECT 0, page_id, CAST(0.15 AS DOUBLE) FROM vertices
+  UNION ALL
+  SELECT pr.i + 1, m.dst, 0.15 + 0.85 * sum(pr.rank * m.weight)
+  FROM pr JOIN (SELECT src, dst, weight FROM links
+                UNION ALL SELECT page_id, page_id, 0 FROM vertices) m ON m.src = pr.page_id
+  WHERE pr.i < 200
+  GROUP BY pr.i, m.dst),
+moves AS (
+  SELECT a.i, max(abs(a.rank - b.rank)) AS moved FROM pr a JOIN pr b
+    ON a.page_id = b.page_id AND b.i = a.i - 1 GROUP BY a.i),
+stop AS (SELECT min(i) AS k FROM moves WHERE moved < 1e-6)
+SELECT page_id, rank, CAST(k AS INTEGER) AS rounds FROM pr, stop WHERE pr.i = stop.k"""
