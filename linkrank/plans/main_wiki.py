@@ -7,10 +7,16 @@ equals an article title exactly and whose source id is an article id.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import clean, paths, rank, search, stats
+from linkrank.session import scratch_path
+from linkrank.sinks import tables as sink_tables
+from linkrank.sinks import text
+from linkrank.sources import staged as staged_source
 from linkrank.sources import tables
 
 
@@ -280,3 +286,48 @@ def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weakly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = main_edges(spark, tables_dir)
     return stats.weakly_connected_components(edges, rank.graph_vertices(edges))
+
+
+# --- published files -------------------------------------------------------------
+
+def write_weights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write weighted links as ``src<TAB>dst<TAB>weight`` lines; return them."""
+    out_dir = out_dir or scratch_path(spark, "write_weights")
+    text.write_weights(rank.link_weights(main_edges(spark, tables_dir)), out_dir)
+    return spark.read.text(out_dir).select(F.col("value").alias("line"))
+
+
+def publish_graph_job(spark: SparkSession, ranks_path: str, weights_path: str,
+                      out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load rank and weight TSV files into typed ``nodes`` and ``links``
+    Parquet tables under ``out_dir`` (replacing earlier ones).  Nodes are
+    sorted by title and links by source, so title lookups and link scans
+    skip row groups by their statistics."""
+    nodes_path, links_path = os.path.join(out_dir, "nodes"), os.path.join(out_dir, "links")
+    sink_tables.write_table(staged_source.read_tsv_nodes(spark, ranks_path), nodes_path, "title")
+    sink_tables.write_table(staged_source.read_tsv_links(spark, weights_path), links_path, "src")
+    return spark.read.parquet(nodes_path), spark.read.parquet(links_path)
+
+
+def publish_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, "publish_graph")
+    articles, edges = main_graph(spark, tables_dir)
+    ranks_path, weights_path = os.path.join(out_dir, "ranks"), os.path.join(out_dir, "weights")
+    text.write_ranks(rank.ranked_pages(articles, rank.pagerank(edges)), ranks_path)
+    text.write_weights(rank.link_weights(edges), weights_path)
+    _, links = publish_graph_job(spark, ranks_path, weights_path, os.path.join(out_dir, "tables"))
+    return links
+
+
+def weighted_path_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve a batch end to end: write hop rows as CSV and statuses as
+    Parquet under ``out_dir``; return ``(request_id, status, hops)``."""
+    out_dir = out_dir or scratch_path(spark, "weighted_path_csv")
+    requests = _requests(spark, tables_dir)
+    nodes, links, _ = _path_inputs(spark, tables_dir, ranked=True)
+    chosen = paths.lightest_path(links, paths.resolve_endpoints(requests, nodes)).checkpoint()
+    hops = paths.path_hops(chosen, nodes)
+    sink_tables.write_path_csv(hops, os.path.join(out_dir, "hops"))
+    status = paths.path_status(requests, chosen)
+    status.write.mode("overwrite").parquet(os.path.join(out_dir, "status"))
+    return spark.read.parquet(os.path.join(out_dir, "status"))

@@ -346,3 +346,20 @@ moves AS (
     ON a.page_id = b.page_id AND b.i = a.i - 1 GROUP BY a.i),
 stop AS (SELECT min(i) AS k FROM moves WHERE moved < 1e-6)
 SELECT page_id, rank, CAST(k AS INTEGER) AS rounds FROM pr, stop WHERE pr.i = stop.k"""
+
+WRITE_WEIGHTS_SQL = "WITH " + GRAPH_CTES + """
+SELECT CAST(src AS VARCHAR) || chr(9) || CAST(dst AS VARCHAR) || chr(9) ||
+       CASE WHEN weight = 1 THEN '1.0' ELSE CAST(weight AS VARCHAR) END AS line FROM links"""
+
+PUBLISH_GRAPH_SQL = "WITH " + GRAPH_CTES + "SELECT src, dst, weight FROM links"
+
+WEIGHTED_PATH_CSV_SQL = "WITH RECURSIVE " + PATH_CTES + """
+SELECT r.request_id,
+       CASE WHEN r.from_title IS NULL OR r.from_title = '' OR r.to_title IS NULL
+                 OR r.to_title = '' THEN 'invalid_input'
+            WHEN b.request_id IS NOT NULL THEN 'ok' ELSE 'no_path' END AS status,
+       CASE WHEN r.from_title IS NULL OR r.from_title = '' OR r.to_title IS NULL
+                 OR r.to_title = '' THEN NULL ELSE b.hops END AS hops
+FROM (SELECT DISTINCT request_id, from_title, to_title FROM path_requests) r
+LEFT JOIN best b USING (request_id)"""
+
