@@ -155,7 +155,7 @@ def pagerank_to_tolerance(edges: DataFrame, tol: float = 1e-6, reset: float = 0.
 
 
 def delta_pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
-                   threshold: float = 1e-3, checkpoint_every: int = 5) -> DataFrame:
+                   threshold: float = 5e-3, checkpoint_every: int = 5) -> DataFrame:
     """Approximate static PageRank that only propagates significant changes.
 
     The recurrence is linear, so ``r_k = r_0 + d_1 + ... + d_k`` with
@@ -170,18 +170,18 @@ def delta_pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
     # r_1 - r_0 is pushed from every vertex: d_1(v) = damp * sum r_0(u) w(u, v)
     ranks = vertices.select("page_id", F.lit(float(reset)).alias("rank"),
                             F.lit(float(reset)).alias("delta"))
-    spark = edges.sparkSession
-    for i in range(iterations):
-        active = ranks.where(F.abs(F.col("delta")) > F.lit(threshold) * F.col("rank"))
-        pushed = (_contributions(links, active.select("page_id", F.col("delta").alias("rank")))
-                  .groupBy("dst").agg((F.lit(damp) * F.sum("share")).alias("d"))
-                  .withColumnRenamed("dst", "page_id"))
-        ranks = (ranks.join(pushed, "page_id", "left")
-                 .select("page_id",
-                         (F.col("rank") + F.coalesce(F.col("d"), F.lit(0.0))).alias("rank"),
-                         F.coalesce(F.col("d"), F.lit(0.0)).alias("delta")))
-        if (i + 1) % checkpoint_every == 0:
-            ranks = ranks.checkpoint()
+    with adaptive_disabled(edges.sparkSession):
+        for i in range(iterations):
+            active = ranks.where(F.abs(F.col("delta")) > F.lit(threshold) * F.col("rank"))
+            pushed = (_contributions(links, active.select("page_id", F.col("delta").alias("rank")))
+                      .groupBy("dst").agg((F.lit(damp) * F.sum("share")).alias("d"))
+                      .withColumnRenamed("dst", "page_id"))
+            ranks = (ranks.join(pushed, "page_id", "left")
+                     .select("page_id",
+                             (F.col("rank") + F.coalesce(F.col("d"), F.lit(0.0))).alias("rank"),
+                             F.coalesce(F.col("d"), F.lit(0.0)).alias("delta")))
+            if (i + 1) % checkpoint_every == 0:
+                ranks = ranks.checkpoint()
     result = ranks.select("page_id", F.col("rank").alias("rank_estimate")).checkpoint()
     _release(links, vertices)
     return result
