@@ -119,16 +119,15 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
                    .checkpoint())
         hits = reached.join(remaining.withColumnRenamed("to_id", "node"),
                             ["from_id", "node"], "left_semi")
-        hits = (hits.select("from_id", F.col("node").alias("to_id"),
-                            F.lit(level).alias("hops"), "path", "cost", "total_weight")
-                .checkpoint())
+        hits = hits.select("from_id", F.col("node").alias("to_id"),
+                           F.lit(level).alias("hops"), "path", "cost", "total_weight")
         found_parts.append(hits)
         remaining = (remaining.join(hits.select("from_id", "to_id"),
                                     ["from_id", "to_id"], "left_anti")
                      .checkpoint())
         active = remaining.select("from_id").distinct()
-        frontier = reached.join(active, "from_id", "left_semi").checkpoint()
-        if frontier.isEmpty():
+        frontier = reached.join(active, "from_id", "left_semi")
+        if remaining.isEmpty() or frontier.isEmpty():
             break
         visited = (visited.unionByName(reached.select("from_id", "node"))
                    .checkpoint())
