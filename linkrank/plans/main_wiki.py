@@ -18,6 +18,7 @@ from linkrank.sinks import tables as sink_tables
 from linkrank.sinks import text
 from linkrank.sources import staged as staged_source
 from linkrank.sources import tables
+from linkrank.streaming import requests as request_stream
 
 
 def main_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,3 +332,14 @@ def weighted_path_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     status = paths.path_status(requests, chosen)
     status.write.mode("overwrite").parquet(os.path.join(out_dir, "status"))
     return spark.read.parquet(os.path.join(out_dir, "status"))
+
+
+def streaming_path_answers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Answer ``path_requests`` read as a stream; returns the hop rows."""
+    work_dir = work_dir or scratch_path(spark, "streaming_path_answers")
+    nodes, links, _ = _path_inputs(spark, tables_dir, ranked=True)
+    request_stream.answer_request_stream(spark, tables.table_path(tables_dir, "path_requests"),
+                                         nodes, links, os.path.join(work_dir, "answers"),
+                                         os.path.join(work_dir, "checkpoint"))
+    hops, _ = request_stream.read_answers(spark, os.path.join(work_dir, "answers"))
+    return hops

@@ -363,3 +363,5 @@ SELECT r.request_id,
 FROM (SELECT DISTINCT request_id, from_title, to_title FROM path_requests) r
 LEFT JOIN best b USING (request_id)"""
 
+
+STREAMING_PATH_ANSWERS_SQL = WEIGHTED_PATH_SQL
