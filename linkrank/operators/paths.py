@@ -304,3 +304,58 @@ def reachable_counts(edges: DataFrame, sources: DataFrame, max_hops: int = 4) ->
     return (grid.join(total, ["from_id", "hops"], "left")
             .select(F.col("from_id").alias("page_id"), "hops",
                     F.coalesce(F.col("reached"), F.lit(0)).cast("bigint").alias("reached")))
+
+
+def rank_link_costs(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Link costs from PageRank: a surfer at ``u`` picks out-link ``v`` with
+    probability ``rank(v) / sum of rank over u's links``; the cost is minus
+    its logarithm, so the least-cost path is the most likely one."""
+    linked = edges.join(ranks.select(F.col("page_id").alias("dst"), "rank"), "dst")
+    totals = linked.groupBy("src").agg(F.sum("rank").alias("out_rank"))
+    return (linked.join(totals, "src")
+            .select("src", "dst", (-F.log(F.col("rank") / F.col("out_rank"))).alias("weight"))
+            .groupBy("src", "dst").agg(F.min("weight").alias("weight")))
+
+
+def least_weight_path(costs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Least total-cost path per request, any number of hops (non-negative
+    costs).  Frontier Bellman-Ford: each round relaxes only the links out of
+    nodes whose best cost improved in the previous round, per ``(from_id,
+    node)``; it stops when nothing improves.  Ties go to fewer hops, then the
+    smaller id array.  Returns ``(request_id, hops, path, total_cost)``."""
+    checkpoint_dir(costs.sparkSession)
+    wanted = _search_pairs(pairs).checkpoint()
+    step = costs.select("src", "dst", "weight").checkpoint()
+    best = (wanted.select("from_id").distinct()
+            .select("from_id", F.col("from_id").alias("node"), F.lit(0.0).alias("cost"),
+                    F.array(F.col("from_id")).alias("path"))
+            .checkpoint())
+    frontier = best
+    while True:
+        offered = (frontier.join(step, frontier.node == step.src)
+                   .where(~F.array_contains("path", F.col("dst")))
+                   .select("from_id", F.col("dst").alias("node"),
+                           (F.col("cost") + F.col("weight")).alias("cost"),
+                           F.array_append("path", F.col("dst")).alias("path"))
+                   .groupBy("from_id", "node")
+                   .agg(F.min(F.struct("cost", F.size("path").alias("n"), "path")).alias("o"))
+                   .select("from_id", "node", "o.cost", "o.path"))
+        current = best.select("from_id", "node", F.col("cost").alias("old"),
+                              F.col("path").alias("old_path"))
+        improved = (offered.join(current, ["from_id", "node"], "left")
+                    .where(F.col("old").isNull()
+                           | (F.struct("cost", F.size("path"), "path")
+                              < F.struct("old", F.size("old_path"), "old_path")))
+                    .select("from_id", "node", "cost", "path")
+                    .checkpoint())
+        if improved.isEmpty():
+            break
+        best = (best.join(improved.select("from_id", "node"), ["from_id", "node"], "left_anti")
+                .unionByName(improved).checkpoint())
+        frontier = improved
+    reached = best.join(wanted.withColumnRenamed("to_id", "node"), ["from_id", "node"], "left_semi")
+    per_request = pairs.join(reached.withColumnRenamed("node", "to_id"), ["from_id", "to_id"])
+    choice = F.min(F.struct("cost", F.size("path").alias("n"), "path"))
+    return (per_request.groupBy("request_id").agg(choice.alias("b"))
+            .select("request_id", (F.col("b.n") - 1).cast("int").alias("hops"), "b.path",
+                    F.col("b.cost").alias("total_cost")))

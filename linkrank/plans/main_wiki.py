@@ -343,3 +343,12 @@ def streaming_path_answers(spark: SparkSession, tables_dir: str, work_dir: str |
                                          os.path.join(work_dir, "checkpoint"))
     hops, _ = request_stream.read_answers(spark, os.path.join(work_dir, "answers"))
     return hops
+
+
+def least_weight_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least total-cost paths with PageRank-derived link costs."""
+    articles, edges = main_graph(spark, tables_dir)
+    ranks = rank.pagerank(edges)
+    nodes = rank.ranked_pages(articles, ranks)
+    pairs = paths.resolve_endpoints(_requests(spark, tables_dir), nodes)
+    return paths.least_weight_path(paths.rank_link_costs(edges, ranks), pairs)

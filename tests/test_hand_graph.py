@@ -148,3 +148,34 @@ def test_node_labels_round_half_up(spark):
     df = spark.createDataFrame([(1, "A", 2.5), (1, "B", 0.49)], "request_id bigint, name string, rank double")
     got = {r.name: r.rank_label for r in paths.node_labels(df, "u/").collect()}
     assert got == {"A": 3, "B": 0}
+
+
+def test_least_weight_path_matches_dijkstra(spark, graph, nodes, requests):
+    import heapq
+    import math
+
+    _, edges = graph
+    ranks = nodes.select("page_id", "rank")
+    costs = {(r.src, r.dst): r.weight for r in paths.rank_link_costs(edges, ranks).collect()}
+    pairs = paths.resolve_endpoints(requests, nodes)
+    got = {r.request_id: r for r in paths.least_weight_path(
+        paths.rank_link_costs(edges, ranks), pairs).collect()}
+
+    def dijkstra(src, dst):
+        dist, heap = {src: 0.0}, [(0.0, src)]
+        while heap:
+            d, u = heapq.heappop(heap)
+            if d > dist.get(u, math.inf):
+                continue
+            for (a, b), w in costs.items():
+                if a == u and d + w < dist.get(b, math.inf):
+                    dist[b] = d + w
+                    heapq.heappush(heap, (d + w, b))
+        return dist.get(dst)
+
+    for p in pairs.collect():
+        expected = None if p.from_id == p.to_id else dijkstra(p.from_id, p.to_id)
+        if expected is None:
+            assert p.request_id not in got
+        else:
+            assert got[p.request_id].total_cost == pytest.approx(expected, abs=1e-9)
