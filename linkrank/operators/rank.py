@@ -73,7 +73,7 @@ def _step(links: DataFrame, vertices: DataFrame, ranks: DataFrame, reset: float)
                                 * F.coalesce(F.col("total"), F.lit(0.0))).alias("rank")))
 
 
-def _prepare(edges: DataFrame):
+def _prepare(edges: DataFrame, weighted: DataFrame | None = None):
     """Hash-partition the weighted links by ``src`` and the vertex set by id,
     and persist both, so every round joins them without a shuffle or a
     re-run of the cleaning plan.  A lost cached block is rebuilt from its
@@ -82,7 +82,8 @@ def _prepare(edges: DataFrame):
     checkpoint_dir(spark)
     parts = shuffle_partitions(spark)
     with fixed_cache_partitioning(spark):
-        links = (link_weights(edges).repartition(parts, "src")
+        source = link_weights(edges) if weighted is None else weighted
+        links = (source.repartition(parts, "src")
                  .persist(StorageLevel.MEMORY_AND_DISK))
         vertices = (graph_vertices(edges).repartition(parts, "page_id")
                     .persist(StorageLevel.MEMORY_AND_DISK))
@@ -106,14 +107,15 @@ def _normalized(ranks: DataFrame) -> DataFrame:
 
 def pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
              initial: float | None = None, normalize: bool = False,
-             checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 5, weighted: DataFrame | None = None) -> DataFrame:
     """Static PageRank: ``iterations`` rounds of the recurrence above.
 
     Returns ``(page_id, rank)`` for every vertex; a vertex without incoming
     links keeps ``reset``.  The result is checkpointed, so it does not depend
-    on cached inputs after the call.
+    on cached inputs after the call.  ``weighted`` replaces the uniform
+    ``1 / out_degree`` transition weights with given ``(src, dst, weight)``.
     """
-    links, vertices = _prepare(edges)
+    links, vertices = _prepare(edges, weighted)
     start = reset if initial is None else initial
     ranks = vertices.select("page_id", F.lit(float(start)).alias("rank"))
     with adaptive_disabled(edges.sparkSession):
@@ -185,3 +187,16 @@ def delta_pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
     result = ranks.select("page_id", F.col("rank").alias("rank_estimate")).checkpoint()
     _release(links, vertices)
     return result
+
+
+def view_weights(edges: DataFrame, views: DataFrame) -> DataFrame:
+    """Transition weights of an intentional surfer who follows links in
+    proportion to the target's page views (plus one, so unviewed targets
+    keep a share): ``(views(v) + 1) / sum over u's links of (views(w) + 1)``.
+    Repeated links count once per row, as in the uniform weights."""
+    pull = (edges.join(views.select(F.col("page_id").alias("dst"), "views"), "dst", "left")
+            .select("src", "dst", (F.coalesce(F.col("views"), F.lit(0)) + F.lit(1))
+                    .cast("double").alias("pull")))
+    totals = pull.groupBy("src").agg(F.sum("pull").alias("total"))
+    return (pull.join(totals, "src")
+            .select("src", "dst", (F.col("pull") / F.col("total")).alias("weight")))

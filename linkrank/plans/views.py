@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import views
-from linkrank.plans.main_wiki import main_articles, main_nodes
+from linkrank.operators import rank, views
+from linkrank.plans.main_wiki import main_articles, main_graph, main_nodes
 from linkrank.session import scratch_path
 from linkrank.sources import tables
 
@@ -73,3 +73,13 @@ def title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.heavy_titles(tables.page_views(spark, tables_dir), share=0.01)
+
+
+def view_weighted_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of an intentional surfer whose link choices follow page views;
+    returns ranked articles ``(page_id, title, rank)``."""
+    articles, edges = main_graph(spark, tables_dir)
+    totals = (_matched(spark, tables_dir).groupBy("page_id")
+              .agg(F.sum("views").alias("views")))
+    weighted = rank.view_weights(edges, totals)
+    return rank.ranked_pages(articles, rank.pagerank(edges, weighted=weighted))

@@ -179,3 +179,14 @@ def test_least_weight_path_matches_dijkstra(spark, graph, nodes, requests):
             assert p.request_id not in got
         else:
             assert got[p.request_id].total_cost == pytest.approx(expected, abs=1e-9)
+
+
+def test_view_weights_reduce_to_uniform_with_equal_views(spark, graph):
+    _, edges = graph
+    views = spark.createDataFrame([(p, 7) for p, _ in ARTICLES], "page_id bigint, views bigint")
+    weighted = rank.view_weights(edges, views)
+    sums = {r.src: r.s for r in weighted.groupBy("src").agg(F.sum("weight").alias("s")).collect()}
+    assert all(abs(v - 1.0) < 1e-12 for v in sums.values())
+    got = {r.page_id: r.rank for r in rank.pagerank(edges, weighted=weighted).collect()}
+    for k, v in RANKS.items():
+        assert got[k] == pytest.approx(v, abs=1e-9)
