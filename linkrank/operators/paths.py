@@ -25,10 +25,11 @@ links and builds the arrays backwards from the requested targets only.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.session import checkpoint_dir
+from linkrank.session import checkpoint_dir, fixed_cache_partitioning, shuffle_partitions
 
 COST_SCALE = 1e12
 STATUS_OK = "ok"
@@ -81,9 +82,10 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
     every searched pair whose target was reached, and ``levels`` lists, per
     level, the links into newly reached nodes when ``record_levels`` is set.
     """
-    checkpoint_dir(links.sparkSession)
+    spark = links.sparkSession
+    checkpoint_dir(spark)
     wanted = _search_pairs(pairs).checkpoint()
-    step = links.select("src", "dst", "weight", link_cost().alias("c"))
+    step = _cached_by_source(links.select("src", "dst", "weight", link_cost().alias("c")))
 
     frontier = (wanted.select("from_id").distinct()
                 .select("from_id", F.col("from_id").alias("node"),
@@ -97,13 +99,19 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
     level = 0
     while max_hops is None or level < max_hops:
         level += 1
-        grown = (frontier.join(step, frontier.node == step.src)
+        last = max_hops is not None and level == max_hops
+        links_here = step
+        if last:
+            # Only links into a still-wanted target can finish a path now.
+            targets = remaining.select(F.col("to_id").alias("dst")).distinct()
+            links_here = step.join(targets, "dst", "left_semi")
+        grown = (frontier.join(links_here, frontier.node == links_here.src)
                  .select("from_id", F.col("src").alias("pred"), F.col("dst").alias("node"),
                          (F.col("cost") + F.col("c")).alias("cost"),
                          F.array_append("path", F.col("dst")).alias("path"),
                          (F.col("total_weight") + F.col("weight")).alias("total_weight"),
                          "weight"))
-        if max_hops is not None and level == max_hops:
+        if last:
             grown = grown.join(remaining.select("from_id", F.col("to_id").alias("node")),
                                ["from_id", "node"], "left_semi")
         grown = grown.join(visited, ["from_id", "node"], "left_anti")
@@ -122,6 +130,8 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
         hits = hits.select("from_id", F.col("node").alias("to_id"),
                            F.lit(level).alias("hops"), "path", "cost", "total_weight")
         found_parts.append(hits)
+        if last:
+            break
         remaining = (remaining.join(hits.select("from_id", "to_id"),
                                     ["from_id", "to_id"], "left_anti")
                      .checkpoint())
@@ -134,9 +144,23 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
     found = found_parts[0]
     for part in found_parts[1:]:
         found = found.unionByName(part)
+    found = found.checkpoint()
+    step.unpersist()
     return found, levels
 
 
+def _cached_by_source(links: DataFrame) -> DataFrame:
+    """Links hash-partitioned by ``src`` and cached with that partitioning,
+    so each search level shuffles only its frontier, never the link list,
+    and the cleaning plan behind the links runs once."""
+    spark = links.sparkSession
+    with fixed_cache_partitioning(spark):
+        cached = (links.repartition(shuffle_partitions(spark), "src")
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        cached.count()
+    return cached
+
+
 def lightest_path(links: DataFrame, pairs: DataFrame, max_hops: int = 4) -> DataFrame:
     """Per request, the lightest of the fewest-hop paths of its pairs.
 
@@ -282,7 +306,7 @@ def reachable_counts(edges: DataFrame, sources: DataFrame, max_hops: int = 4) ->
     """For each source id, the number of vertices at each exact forward
     distance 1..max_hops.  Returns ``(page_id, hops, reached)`` with zeros."""
     checkpoint_dir(edges.sparkSession)
-    step = edges.select("src", "dst").distinct()
+    step = _cached_by_source(edges.select("src", "dst").distinct())
     frontier = sources.select(F.col("page_id").alias("from_id"),
                               F.col("page_id").alias("node")).distinct().checkpoint()
     visited = frontier
@@ -301,6 +325,8 @@ def reachable_counts(edges: DataFrame, sources: DataFrame, max_hops: int = 4) ->
     total = counts[0]
     for part in counts[1:]:
         total = total.unionByName(part)
+    total = total.checkpoint()
+    step.unpersist()
     return (grid.join(total, ["from_id", "hops"], "left")
             .select(F.col("from_id").alias("page_id"), "hops",
                     F.coalesce(F.col("reached"), F.lit(0)).cast("bigint").alias("reached")))
