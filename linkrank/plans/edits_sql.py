@@ -37,3 +37,15 @@ SELECT coalesce(b.page_id, l.page_id) AS page_id, coalesce(b.page_namespace, l.e
        CASE WHEN l.page_id IS NOT NULL THEN l.new_len ELSE b.page_len END AS page_len,
        CASE WHEN l.page_id IS NOT NULL THEN l.event_time ELSE b.page_touched END AS page_touched
 FROM base b FULL JOIN latest l ON b.page_id = l.page_id"""
+
+EDIT_ACTIVITY_BY_USER_KIND_SQL = "WITH " + EVENTS_CTE + """
+SELECT CAST(event_time AS DATE) AS day,
+       CASE WHEN is_bot THEN 'bot' WHEN user_name IS NULL THEN 'unknown'
+            WHEN regexp_full_match(user_name, '((25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\\.){3}(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])')
+              OR (contains(user_name, ':') AND regexp_full_match(user_name, '[0-9A-Fa-f:.]+'))
+              THEN 'anonymous'
+            ELSE 'registered' END AS user_kind,
+       count(*) AS events,
+       coalesce(sum(CASE WHEN new_len IS NOT NULL AND old_len IS NOT NULL
+                         THEN new_len - old_len ELSE 0 END), 0) AS net_bytes
+FROM events GROUP BY ALL"""

@@ -53,3 +53,26 @@ FROM matched WHERE page_title <> title GROUP BY ALL"""
 APPROX_TOP_VIEWED_SQL = """
 SELECT page_title, sum(views) AS views_estimate FROM page_views GROUP BY page_title
 HAVING sum(views) >= 0.01 * (SELECT sum(views) FROM page_views)"""
+
+VIEWS_VS_RANK_SQL = "WITH RECURSIVE " + VIEWS_CTES + """,
+ns0_links AS (
+  SELECT pl_from AS from_id, pl_title AS to_title FROM wiki_pagelinks
+  WHERE pl_namespace = 0 AND pl_from_namespace = 0),
+edges AS (
+  SELECT l.from_id AS src, a.page_id AS dst FROM ns0_links l JOIN articles a ON a.title = l.to_title
+  WHERE l.from_id IN (SELECT page_id FROM articles)),
+vertices AS (SELECT src AS page_id FROM edges UNION SELECT dst FROM edges),
+links AS (
+  SELECT src, dst, CAST(1 AS DOUBLE) / count(*) OVER (PARTITION BY src) AS weight FROM edges),
+pr(i, page_id, rank) AS (
+  SELECT 0, page_id, CAST(0.15 AS DOUBLE) FROM vertices
+  UNION ALL
+  SELECT pr.i + 1, m.dst, 0.15 + 0.85 * sum(pr.rank * m.weight)
+  FROM pr JOIN (SELECT src, dst, weight FROM links
+                UNION ALL SELECT page_id, page_id, 0 FROM vertices) m ON m.src = pr.page_id
+  WHERE pr.i < 30
+  GROUP BY pr.i, m.dst),
+totals AS (SELECT page_id, sum(views) AS v FROM matched GROUP BY page_id)
+SELECT a.page_id, a.title, pr.rank, coalesce(t.v, 0) AS total_views
+FROM articles a JOIN pr ON pr.page_id = a.page_id AND pr.i = 30
+LEFT JOIN totals t ON t.page_id = a.page_id"""
