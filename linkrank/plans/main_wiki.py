@@ -8,6 +8,7 @@ equals an article title exactly and whose source id is an article id.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,17 +166,38 @@ def lightest_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paths.lightest_path(links, pairs)
 
 
+def ranked_answers(spark: SparkSession, tables_dir: str):
+    """``(requests, chosen paths, ranked nodes)`` for the path requests.
+
+    The path search needs only which articles are nodes, not their ranks, so
+    PageRank and the search are submitted from two driver threads and run as
+    concurrent Spark jobs; the ranks are joined on to the chosen paths.
+    """
+    requests = _requests(spark, tables_dir)
+    articles, edges = main_graph(spark, tables_dir)
+    unranked = (articles.join(rank.graph_vertices(edges), "page_id", "left_semi")
+                .select("page_id", "title", F.lit(None).cast("double").alias("rank")))
+    pairs = paths.resolve_endpoints(requests, unranked)
+
+    def search() -> DataFrame:
+        return paths.lightest_path(rank.link_weights(edges), pairs).checkpoint()
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        ranks = pool.submit(rank.pagerank, edges)
+        chosen = pool.submit(search)
+        return requests, chosen.result(), rank.ranked_pages(articles, ranks.result())
+
+
 def weighted_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: hop rows of every request's lightest fewest-hop path."""
-    nodes, links, _ = _path_inputs(spark, tables_dir, ranked=True)
-    return paths.weighted_path(nodes, links, _requests(spark, tables_dir))
+    _, chosen, nodes = ranked_answers(spark, tables_dir)
+    return paths.path_hops(chosen, nodes)
 
 
 def path_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    nodes, links, _ = _path_inputs(spark, tables_dir, ranked=True)
-    pairs = paths.resolve_endpoints(_requests(spark, tables_dir), nodes)
-    chosen = paths.lightest_path(links, pairs)
-    return paths.path_hops(chosen, nodes)
+    """Hop rows of already chosen paths, with titles and ranks."""
+    _, chosen, nodes = ranked_answers(spark, tables_dir)
+    return paths.path_hops(chosen.select("request_id", "path"), nodes)
 
 
 def path_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,11 +346,8 @@ def weighted_path_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Serve a batch end to end: write hop rows as CSV and statuses as
     Parquet under ``out_dir``; return ``(request_id, status, hops)``."""
     out_dir = out_dir or scratch_path(spark, "weighted_path_csv")
-    requests = _requests(spark, tables_dir)
-    nodes, links, _ = _path_inputs(spark, tables_dir, ranked=True)
-    chosen = paths.lightest_path(links, paths.resolve_endpoints(requests, nodes)).checkpoint()
-    hops = paths.path_hops(chosen, nodes)
-    sink_tables.write_path_csv(hops, os.path.join(out_dir, "hops"))
+    requests, chosen, nodes = ranked_answers(spark, tables_dir)
+    sink_tables.write_path_csv(paths.path_hops(chosen, nodes), os.path.join(out_dir, "hops"))
     status = paths.path_status(requests, chosen)
     status.write.mode("overwrite").parquet(os.path.join(out_dir, "status"))
     return spark.read.parquet(os.path.join(out_dir, "status"))
