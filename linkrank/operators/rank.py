@@ -12,7 +12,9 @@ Rank at dead ends is not redistributed and nothing is rescaled unless
 Physical plan per round: ``links`` is hash-partitioned by ``src`` once and
 persisted; the previous ranks (one row per vertex, partitioned by id) are
 the hash side of a shuffled hash join, so the edge list is never re-sorted
-or re-shuffled.  Contributions are summed per ``dst`` with a partial
+or re-shuffled.  Sources with a large share of all links are spread over
+salt buckets (and only their ranks replicated), so one source's fan-out
+never sits in one task.  Contributions are summed per ``dst`` with a partial
 (map-side) aggregate, so a hub target costs one row per partition in the
 shuffle.  Every few rounds the ranks are checkpointed to the shared
 checkpoint folder to cut the lineage.
@@ -55,14 +57,27 @@ def ranked_pages(articles: DataFrame, ranks: DataFrame) -> DataFrame:
     return articles.join(ranks, "page_id", "inner").select("page_id", "title", "rank")
 
 
-def _contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    shares = ranks.select(F.col("page_id").alias("src"), "rank").hint("shuffle_hash")
-    return links.join(shares, "src").select(
+def _contributions(links: DataFrame, ranks: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """``(dst, share)`` rows: each link's share of its source's rank.
+
+    Without hot sources the links and ranks are co-partitioned by source and
+    join without a shuffle.  With hot sources, each hot source's rank is
+    replicated to the salt buckets its links were spread over.
+    """
+    shares = ranks.select(F.col("page_id").alias("src"), "rank")
+    if hot is None:
+        return links.join(shares.hint("shuffle_hash"), "src").select(
+            "dst", (F.col("rank") * F.col("weight")).alias("share"))
+    fanned = (shares.join(F.broadcast(hot), "src", "left")
+              .select("src", "rank", F.explode(F.sequence(
+                  F.lit(0), F.coalesce(F.col("fan"), F.lit(1)) - 1)).alias("salt")))
+    return links.join(fanned.hint("shuffle_hash"), ["src", "salt"]).select(
         "dst", (F.col("rank") * F.col("weight")).alias("share"))
 
 
-def _step(links: DataFrame, vertices: DataFrame, ranks: DataFrame, reset: float) -> DataFrame:
-    summed = (_contributions(links, ranks)
+def _step(links: DataFrame, vertices: DataFrame, ranks: DataFrame, reset: float,
+          hot: DataFrame | None = None) -> DataFrame:
+    summed = (_contributions(links, ranks, hot)
               .groupBy("dst").agg(F.sum("share").alias("total"))
               .withColumnRenamed("dst", "page_id"))
     # Vertices without incoming links get no contribution row; the left join
@@ -73,23 +88,53 @@ def _step(links: DataFrame, vertices: DataFrame, ranks: DataFrame, reset: float)
                                 * F.coalesce(F.col("total"), F.lit(0.0))).alias("rank")))
 
 
-def _prepare(edges: DataFrame, weighted: DataFrame | None = None):
-    """Hash-partition the weighted links by ``src`` and the vertex set by id,
-    and persist both, so every round joins them without a shuffle or a
-    re-run of the cleaning plan.  A lost cached block is rebuilt from its
-    lineage; the ranks themselves are checkpointed to reliable storage."""
+def hot_sources(weights: DataFrame, parts: int, min_degree: int | None = None) -> DataFrame | None:
+    """Sources with more than ``total / (2 * parts)`` links (and at least
+    ``min_degree``), with the number of salt buckets to spread them over.
+
+    Their count is below ``2 * parts`` by construction, so the list is a
+    bounded broadcast.  Returns ``None`` when there is no such source.
+    """
+    degrees = weights.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
+    stats = degrees.agg(F.sum("d").alias("total"), F.max("d").alias("top")).first()
+    total, top = stats["total"] or 0, stats["top"] or 0
+    threshold = max(total / (2.0 * parts), float(min_degree if min_degree is not None else 100_000))
+    if top <= threshold:
+        return None
+    return (degrees.where(F.col("d") > threshold)
+            .select("src", F.least(F.lit(parts), F.ceil(F.col("d") / F.lit(threshold)))
+                    .cast("int").alias("fan"))
+            .checkpoint())
+
+
+def _prepare(edges: DataFrame, weighted: DataFrame | None = None,
+             min_hot_degree: int | None = None):
+    """Hash-partition the weighted links by source and the vertex set by id,
+    and persist both, so every round joins them without re-running the
+    cleaning plan.  Links of hot sources are spread over salt buckets by
+    target so no task holds one source's whole fan-out.  A lost cached block
+    is rebuilt from its lineage; the ranks are checkpointed to reliable
+    storage."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
     parts = shuffle_partitions(spark)
+    source = link_weights(edges) if weighted is None else weighted
+    hot = hot_sources(source, parts, min_hot_degree)
     with fixed_cache_partitioning(spark):
-        source = link_weights(edges) if weighted is None else weighted
-        links = (source.repartition(parts, "src")
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        if hot is None:
+            links = source.repartition(parts, "src")
+        else:
+            salt = F.when(F.col("fan").isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64("dst"), F.col("fan")).cast("int"))
+            links = (source.join(F.broadcast(hot), "src", "left")
+                     .select("src", "dst", "weight", salt.alias("salt"))
+                     .repartition(parts, "src", "salt"))
+        links = links.persist(StorageLevel.MEMORY_AND_DISK)
         vertices = (graph_vertices(edges).repartition(parts, "page_id")
                     .persist(StorageLevel.MEMORY_AND_DISK))
         links.count()
         vertices.count()
-    return links, vertices
+    return links, vertices, hot
 
 
 def _release(*frames: DataFrame) -> None:
@@ -107,7 +152,8 @@ def _normalized(ranks: DataFrame) -> DataFrame:
 
 def pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
              initial: float | None = None, normalize: bool = False,
-             checkpoint_every: int = 5, weighted: DataFrame | None = None) -> DataFrame:
+             checkpoint_every: int = 5, weighted: DataFrame | None = None,
+             min_hot_degree: int | None = None) -> DataFrame:
     """Static PageRank: ``iterations`` rounds of the recurrence above.
 
     Returns ``(page_id, rank)`` for every vertex; a vertex without incoming
@@ -115,12 +161,12 @@ def pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
     on cached inputs after the call.  ``weighted`` replaces the uniform
     ``1 / out_degree`` transition weights with given ``(src, dst, weight)``.
     """
-    links, vertices = _prepare(edges, weighted)
+    links, vertices, hot = _prepare(edges, weighted, min_hot_degree)
     start = reset if initial is None else initial
     ranks = vertices.select("page_id", F.lit(float(start)).alias("rank"))
     with adaptive_disabled(edges.sparkSession):
         for i in range(iterations):
-            ranks = _step(links, vertices, ranks, reset)
+            ranks = _step(links, vertices, ranks, reset, hot)
             if (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
                 ranks = ranks.checkpoint()
         if normalize:
@@ -131,7 +177,8 @@ def pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
 
 
 def pagerank_to_tolerance(edges: DataFrame, tol: float = 1e-6, reset: float = 0.15,
-                          max_rounds: int | None = None) -> DataFrame:
+                          max_rounds: int | None = None,
+                          min_hot_degree: int | None = None) -> DataFrame:
     """PageRank run until no rank moves by ``tol`` or more in one round.
 
     Returns ``(page_id, rank, rounds)`` where ``rounds`` is the first k >= 1
@@ -139,12 +186,12 @@ def pagerank_to_tolerance(edges: DataFrame, tol: float = 1e-6, reset: float = 0.
     a single-value aggregate over the co-partitioned old and new ranks
     decides whether to go on; nothing else reaches the driver.
     """
-    links, vertices = _prepare(edges)
+    links, vertices, hot = _prepare(edges, min_hot_degree=min_hot_degree)
     ranks = vertices.select("page_id", F.lit(float(reset)).alias("rank")).checkpoint()
     rounds = 0
     with adaptive_disabled(edges.sparkSession):
         while True:
-            new = _step(links, vertices, ranks, reset).checkpoint()
+            new = _step(links, vertices, ranks, reset, hot).checkpoint()
             rounds += 1
             moved = (new.join(ranks.withColumnRenamed("rank", "old"), "page_id")
                      .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("d"))
@@ -157,7 +204,8 @@ def pagerank_to_tolerance(edges: DataFrame, tol: float = 1e-6, reset: float = 0.
 
 
 def delta_pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
-                   threshold: float = 5e-3, checkpoint_every: int = 5) -> DataFrame:
+                   threshold: float = 5e-3, checkpoint_every: int = 5,
+                   min_hot_degree: int | None = None) -> DataFrame:
     """Approximate static PageRank that only propagates significant changes.
 
     The recurrence is linear, so ``r_k = r_0 + d_1 + ... + d_k`` with
@@ -167,7 +215,7 @@ def delta_pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
     edge list, and the estimate never exceeds the exact rank.  Returns
     ``(page_id, rank_estimate)``.
     """
-    links, vertices = _prepare(edges)
+    links, vertices, hot = _prepare(edges, min_hot_degree=min_hot_degree)
     damp = 1.0 - reset
     # r_1 - r_0 is pushed from every vertex: d_1(v) = damp * sum r_0(u) w(u, v)
     ranks = vertices.select("page_id", F.lit(float(reset)).alias("rank"),
@@ -175,7 +223,7 @@ def delta_pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
     with adaptive_disabled(edges.sparkSession):
         for i in range(iterations):
             active = ranks.where(F.abs(F.col("delta")) > F.lit(threshold) * F.col("rank"))
-            pushed = (_contributions(links, active.select("page_id", F.col("delta").alias("rank")))
+            pushed = (_contributions(links, active.select("page_id", F.col("delta").alias("rank")), hot)
                       .groupBy("dst").agg((F.lit(damp) * F.sum("share")).alias("d"))
                       .withColumnRenamed("dst", "page_id"))
             ranks = (ranks.join(pushed, "page_id", "left")

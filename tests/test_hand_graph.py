@@ -190,3 +190,21 @@ def test_view_weights_reduce_to_uniform_with_equal_views(spark, graph):
     got = {r.page_id: r.rank for r in rank.pagerank(edges, weighted=weighted).collect()}
     for k, v in RANKS.items():
         assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_salted_hot_sources_give_the_same_ranks(spark, graph):
+    _, edges = graph
+    got = {r.page_id: r.rank for r in rank.pagerank(edges, min_hot_degree=2).collect()}
+    for k, v in RANKS.items():
+        assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_star_graph_hot_source(spark):
+    # One source holds most links (invented graph): 0 -> 1..600, and a short chain.
+    rows = [(0, i) for i in range(1, 601)] + [(1, 2), (2, 3), (3, 0), (600, 0)]
+    edges = spark.createDataFrame(rows, "src bigint, dst bigint")
+    assert rank.hot_sources(rank.link_weights(edges), 4, min_degree=10).count() == 1
+    plain = {r.page_id: r.rank for r in rank.pagerank(edges).collect()}
+    salted = {r.page_id: r.rank for r in rank.pagerank(edges, min_hot_degree=10).collect()}
+    assert plain.keys() == salted.keys()
+    assert all(salted[k] == pytest.approx(v, rel=1e-12) for k, v in plain.items())
