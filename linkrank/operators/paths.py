@@ -10,6 +10,8 @@ source id, level by level, as distributed joins:
   with the visited set), which is what "fewest hops" means;
 * a source retires once all its requested targets are found, and on the last
   allowed level only requested targets are expanded;
+* with a hop limit, a node is kept only if some requested target lies within
+  the hops still allowed (sets computed by a short backward search);
 * every level is checkpointed to the shared checkpoint folder.
 
 The lightest-path search keeps, per ``(from_id, node)``, only the minimum of
@@ -87,6 +89,8 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
     wanted = _search_pairs(pairs).checkpoint()
     step = _cached_by_source(links.select("src", "dst", "weight", link_cost().alias("c")))
 
+    # useful[j]: nodes that reach some wanted target within j hops.
+    useful = _useful_nodes(step, wanted, max_hops - 1) if max_hops is not None else None
     frontier = (wanted.select("from_id").distinct()
                 .select("from_id", F.col("from_id").alias("node"),
                         F.lit(0).cast("bigint").alias("cost"),
@@ -114,6 +118,8 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
         if last:
             grown = grown.join(remaining.select("from_id", F.col("to_id").alias("node")),
                                ["from_id", "node"], "left_semi")
+        elif useful is not None:
+            grown = grown.join(useful[max_hops - level], "node", "left_semi")
         grown = grown.join(visited, ["from_id", "node"], "left_anti")
         if record_levels:
             grown = grown.checkpoint()
@@ -149,6 +155,24 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
     return found, levels
 
 
+def _useful_nodes(step: DataFrame, wanted: DataFrame, depth: int) -> list[DataFrame]:
+    """``[B_0, ..., B_depth]`` where ``B_j`` holds the nodes that reach some
+    wanted target within ``j`` hops (a backward search over node sets).
+
+    A node reached at level ``k`` of a search limited to ``h`` hops matters
+    only if it lies in ``B_(h-k)``: every node on a fewest-hop path to a
+    target does, and nodes reached only through a useless node are useless
+    themselves, so dropping the rest changes no distance, path or cost.
+    """
+    sets = [wanted.select(F.col("to_id").alias("node")).distinct().checkpoint()]
+    for _ in range(depth):
+        previous = sets[-1]
+        preds = (step.join(previous.withColumnRenamed("node", "dst"), "dst", "left_semi")
+                 .select(F.col("src").alias("node")))
+        sets.append(previous.unionByName(preds).distinct().checkpoint())
+    return sets
+
+
 def _cached_by_source(links: DataFrame) -> DataFrame:
     """Links hash-partitioned by ``src`` and cached with that partitioning,
     so each search level shuffles only its frontier, never the link list,
