@@ -219,8 +219,11 @@ def path_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paths.path_nodes(weighted_path(spark, tables_dir))
 
 
-def node_labels(spark: SparkSession, tables_dir: str,
-                base_url: str = "https://en.wikipedia.org/wiki/") -> DataFrame:
+# Article link prefix of the path drawing page; the title follows unencoded.
+ARTICLE_URL = "http://wikipedia.org/wiki/"
+
+
+def node_labels(spark: SparkSession, tables_dir: str, base_url: str = ARTICLE_URL) -> DataFrame:
     return paths.node_labels(path_nodes(spark, tables_dir), base_url)
 
 

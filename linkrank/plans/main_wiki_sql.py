@@ -185,7 +185,7 @@ GROUP BY request_id, name"""
 
 NODE_LABELS_SQL = "WITH RECURSIVE " + _RANKED_PATH_CTES + """
 SELECT request_id, name, CAST(floor(arg_min(rank, step * 2 + pos) + 0.5) AS BIGINT) AS rank_label,
-       'https://en.wikipedia.org/wiki/' || name AS url FROM (
+       'http://wikipedia.org/wiki/' || name AS url FROM (
   SELECT request_id, step, 0 AS pos, source AS name, rank1 AS rank FROM hops
   UNION ALL SELECT request_id, step, 1, target, rank2 FROM hops)
 GROUP BY request_id, name"""
