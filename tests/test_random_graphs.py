@@ -94,3 +94,26 @@ def test_paths_against_enumeration(spark, edge_list):
             assert lightest[request_id] == (len(best) - 1, best)
         distance = None if src == dst else bfs_distance(edge_list, src, dst)
         assert shortest.get(request_id) == distance
+
+
+TITLE_CHARS = st.sampled_from(list("Aab_%ZΩé ,'"))
+TITLES = st.lists(st.text(TITLE_CHARS, min_size=0, max_size=10), min_size=1, max_size=25)
+PREFIXES = st.lists(st.one_of(st.none(), st.text(TITLE_CHARS, min_size=0, max_size=9)),
+                    min_size=1, max_size=12)
+
+
+@SETTINGS
+@given(TITLES, PREFIXES, st.data())
+def test_prefix_search_against_brute_force(spark, titles, prefixes, data):
+    from linkrank.operators import search
+
+    cuts = data.draw(st.lists(st.tuples(st.integers(0, len(titles) - 1), st.integers(1, 10)),
+                              max_size=8))
+    prefixes = prefixes + [titles[i][:n] for i, n in cuts]
+    nodes = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(titles)],
+                                  "page_id bigint, title string, rank double")
+    searches = spark.createDataFrame(list(enumerate(prefixes)), "search_id bigint, prefix string")
+    got = sorted(tuple(r) for r in search.search_titles(nodes, searches, key_length=6).collect())
+    expected = sorted((s, i, t) for s, p in enumerate(prefixes) if p is not None and len(p) >= 4
+                      for i, t in enumerate(titles) if t.startswith(p))
+    assert got == expected
