@@ -83,7 +83,7 @@ def _step(links: DataFrame, vertices: DataFrame, ranks: DataFrame, reset: float,
     # Vertices without incoming links get no contribution row; the left join
     # keeps them.  Both sides are hash-partitioned by page_id, so it needs no
     # shuffle.
-    return (vertices.join(summed, "page_id", "left")
+    return (vertices.join(summed.hint("shuffle_hash"), "page_id", "left")
             .select("page_id", (F.lit(reset) + F.lit(1.0 - reset)
                                 * F.coalesce(F.col("total"), F.lit(0.0))).alias("rank")))
 
