@@ -7,6 +7,8 @@ import gzip
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkrank.operators import clean
@@ -87,3 +89,31 @@ def test_strict_edge_reader(spark, out_dir):
         handle.write("1 x\n")
     with pytest.raises(Exception):
         staged.read_edges(spark, bad).collect()
+
+
+def sql_quote(text):
+    """Escape a title the way a MySQL dump writes it."""
+    out = text.replace("\\", "\\\\").replace("'", "\\'").replace('"', '\\"')
+    return out.replace("\n", "\\n").replace("\r", "\\r").replace("\t", "\\t").replace("\0", "\\0")
+
+
+TRICKY = st.text(st.sampled_from(list("ab_(),'\"\\ \n\t;Zé")), min_size=1, max_size=12)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(TRICKY, min_size=1, max_size=8))
+def test_dump_title_round_trip(spark, titles):
+    tuples = ",".join(
+        f"({i},{i % 3},'{sql_quote(t)}','',0,0,0,0.5,'20160101000000',"
+        f"{'NULL' if i % 2 else chr(39) + '20160102000000' + chr(39)},1,2,"
+        f"{'NULL' if i % 3 else chr(39) + 'wikitext' + chr(39)})"
+        for i, t in enumerate(titles))
+    lines = spark.createDataFrame([("INSERT INTO `page` VALUES " + tuples + ";",)], "value string")
+    statements = dumps.dump_statements(lines)
+    raw = {r.page_id: r.title for r in dumps.dump_pages(statements).collect()}
+    plain = {r.page_id: r.title for r in dumps.dump_pages(statements, unescape=True).collect()}
+    assert plain == dict(enumerate(titles))
+    assert raw == {i: sql_quote(t) for i, t in enumerate(titles)}
+    again = spark.createDataFrame(list(plain.items()), "page_id bigint, title string").select(
+        "page_id", dumps.sql_escape(F.col("title")).alias("t"))
+    assert {r.page_id: r.t for r in again.collect()} == raw
