@@ -208,3 +208,28 @@ def test_star_graph_hot_source(spark):
     salted = {r.page_id: r.rank for r in rank.pagerank(edges, min_hot_degree=10).collect()}
     assert plain.keys() == salted.keys()
     assert all(salted[k] == pytest.approx(v, rel=1e-12) for k, v in plain.items())
+
+
+def test_streaming_answers_each_request_once(spark, graph, nodes, out_dir):
+    import datetime as dt
+    import os
+
+    from linkrank import schemas
+    from linkrank.streaming import requests as request_stream
+
+    _, edges = graph
+    at = dt.datetime(2016, 3, 1)
+    source = os.path.join(out_dir, "requests")
+    first = [(2, "Alpha", "Gamma", at), (7, "alpha_particle", "Omega", at)]
+    second = [(2, "Alpha", "Gamma", at), (5, "Alpha", "Delta,_Inc.", at), (11, None, "Alpha", at)]
+    answers, checkpoint = os.path.join(out_dir, "answers"), os.path.join(out_dir, "ckpt")
+    for name, rows in (("part1", first), ("part2", second)):
+        spark.createDataFrame(rows, schemas.PATH_REQUESTS).coalesce(1).write.parquet(
+            os.path.join(source, name))
+        request_stream.answer_request_stream(spark, source + "/*", nodes, rank.link_weights(edges),
+                                             answers, checkpoint)
+    hops, status = request_stream.read_answers(spark, answers)
+    assert sorted((r.request_id, r.status) for r in status.collect()) == [
+        (2, "ok"), (5, "ok"), (7, "no_path"), (11, "invalid_input")]
+    steps = sorted((r.request_id, r.step) for r in hops.collect())
+    assert steps == [(2, 1), (2, 2), (5, 1), (5, 2)]
