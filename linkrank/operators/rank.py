@@ -248,3 +248,40 @@ def view_weights(edges: DataFrame, views: DataFrame) -> DataFrame:
     totals = pull.groupBy("src").agg(F.sum("pull").alias("total"))
     return (pull.join(totals, "src")
             .select("src", "dst", (F.col("pull") / F.col("total")).alias("weight")))
+
+
+def extrapolated_pagerank(edges: DataFrame, rounds: int = 15, target: int = 30,
+                          reset: float = 0.15, checkpoint_every: int = 5,
+                          min_hot_degree: int | None = None) -> DataFrame:
+    """Estimate the ``target``-round ranks from ``rounds`` rounds.
+
+    The per-round changes ``d_k = r_k - r_k-1`` of the recurrence shrink
+    geometrically, so the remaining ``target - rounds`` changes are summed
+    as a geometric series with each vertex's own ratio ``d_k / d_k-1``
+    (clamped to ``[0, 1 - reset]``).  Costs ``rounds`` rounds instead of
+    ``target``.  Returns ``(page_id, rank_estimate)``.
+    """
+    if rounds < 3 or rounds > target:
+        raise ValueError("need 3 <= rounds <= target")
+    links, vertices, hot = _prepare(edges, min_hot_degree=min_hot_degree)
+    ranks = vertices.select("page_id", F.lit(float(reset)).alias("rank"))
+    history = []
+    with adaptive_disabled(edges.sparkSession):
+        for i in range(1, rounds + 1):
+            ranks = _step(links, vertices, ranks, reset, hot)
+            if i >= rounds - 2 or i % checkpoint_every == 0:
+                ranks = ranks.checkpoint()
+            if i >= rounds - 2:
+                history.append(ranks)
+    older, previous, last = history
+    joined = (last.join(previous.withColumnRenamed("rank", "r1"), "page_id")
+              .join(older.withColumnRenamed("rank", "r2"), "page_id"))
+    change, before = F.col("rank") - F.col("r1"), F.col("r1") - F.col("r2")
+    ratio = F.when(before > 0, F.least(F.greatest(change / before, F.lit(0.0)),
+                                       F.lit(1.0 - reset))).otherwise(F.lit(0.0))
+    remaining = target - rounds
+    series = ratio * (F.lit(1.0) - F.pow(ratio, F.lit(float(remaining)))) / (F.lit(1.0) - ratio)
+    result = (joined.select("page_id", (F.col("rank") + change * series).alias("rank_estimate"))
+              .checkpoint())
+    _release(links, vertices)
+    return result

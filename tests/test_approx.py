@@ -31,11 +31,25 @@ def test_neighbourhood_sizes_against_exact_search(spark, small_tables):
         assert (est[k] == 0) if n == 0 else abs(est[k] - n) <= 0.25 * n
 
 
-def test_delta_pagerank_bound(spark, small_tables):
+def test_approx_pagerank_bound_and_top_order(spark, small_tables):
     est = {r.page_id: r.rank_estimate for r in approx.approx_pagerank(spark, small_tables).collect()}
     exact = {r.page_id: r.rank for r in main_wiki.pagerank(spark, small_tables).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[k] - v) <= 0.1 * v + 0.05 for k, v in exact.items())
+    top = sorted(exact, key=lambda k: -exact[k])[:20]
+    for i, a in enumerate(top):
+        for b in top[i + 1:]:
+            if exact[a] > 1.2 * exact[b]:
+                assert est[a] > est[b]
+
+
+def test_delta_pagerank_bound(spark, small_tables):
+    from linkrank.operators import rank
+
+    edges = main_wiki.main_edges(spark, small_tables)
+    est = {r.page_id: r.rank_estimate for r in rank.delta_pagerank(edges).collect()}
+    exact = {r.page_id: r.rank for r in main_wiki.pagerank(spark, small_tables).collect()}
+    assert all(abs(est[k] - v) <= 0.1 * v + 0.05 for k, v in exact.items())
 
 
 def test_degree_quantiles_rank_error(spark, small_tables, con):
