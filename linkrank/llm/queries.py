@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import byte_bpe, hilbert_shards, language_id, source_mix, token_counts
+from linkrank.llm import byte_bpe, hilbert_shards, language_id, near_copies, source_mix, token_counts
 from linkrank.llm import quality_rules as rules
 from linkrank.llm.text import word_count
 from linkrank.sources.tables import read_table
@@ -46,6 +46,11 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_copies.near_copies(_documents(spark, tables_dir), shingle_words=3, percent=85)
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
     encoded = byte_bpe.encode_documents(_documents(spark, tables_dir),
