@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import byte_bpe, hilbert_shards, language_id, near_copies, source_mix, token_counts
+from linkrank.llm import (byte_bpe, hilbert_shards, language_id, near_copies, repeated_passages,
+                          source_mix, token_counts)
 from linkrank.llm import quality_rules as rules
 from linkrank.llm.text import word_count
 from linkrank.sources.tables import read_table
@@ -51,6 +52,13 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies.near_copies(_documents(spark, tables_dir), shingle_words=3, percent=85)
 
 
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte runs of earlier ones."""
+    cut = repeated_passages.remove_repeats(_documents(spark, tables_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("remaining", 256).alias("kept_sha256"))
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
     encoded = byte_bpe.encode_documents(_documents(spark, tables_dir),
