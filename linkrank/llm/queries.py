@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import (byte_bpe, hilbert_shards, language_id, near_copies, repeated_passages,
-                          source_mix, token_counts)
+from linkrank.llm import (byte_bpe, hilbert_shards, language_id, near_copies, nearest,
+                          repeated_passages, source_mix, token_counts)
 from linkrank.llm import quality_rules as rules
 from linkrank.llm.text import word_count
 from linkrank.sources.tables import read_table
@@ -47,6 +47,12 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id 20 divides."""
+    return nearest.nearest_neighbours(read_table(spark, tables_dir, "embeddings"),
+                                      F.col("vec_id") % 20 == 0)
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_copies.near_copies(_documents(spark, tables_dir), shingle_words=3, percent=85)
