@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import (byte_bpe, hilbert_shards, language_id, near_copies, nearest,
-                          repeated_passages, source_mix, token_counts)
+from linkrank.llm import (byte_bpe, cotraining, hilbert_shards, language_id, near_copies,
+                          nearest, repeated_passages, source_mix, token_counts)
 from linkrank.llm import quality_rules as rules
 from linkrank.llm.text import word_count
 from linkrank.sources.tables import read_table
@@ -53,6 +53,13 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       F.col("vec_id") % 20 == 0)
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good, by its text, its page and both."""
+    judged = cotraining.classify_documents(_documents(spark, tables_dir),
+                                           read_table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", "text_score", "page_score", "score", "good")
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_copies.near_copies(_documents(spark, tables_dir), shingle_words=3, percent=85)
