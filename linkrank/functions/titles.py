@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,9 +48,16 @@ def percent_decode(titles: pd.Series) -> pd.Series:
     return titles.map(percent_decode_text)
 
 
-def normalize_title(title: Column) -> Column:
-    """Percent-decode, trim spaces, spaces to underscores, first letter upper."""
-    decoded = F.when(title.contains("%"), percent_decode(title)).otherwise(title)
-    underscored = F.replace(F.trim(decoded), F.lit(" "), F.lit("_"))
+def stored_form(title: Column) -> Column:
+    """Trim spaces, spaces to underscores, first letter upper."""
+    underscored = F.replace(F.trim(title), F.lit(" "), F.lit("_"))
     return F.concat(F.upper(F.substring(underscored, 1, 1)),
                     F.substring(underscored, 2, 1 << 30))
+
+
+def with_normal_title(rows: DataFrame, raw: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: the title in ``raw`` percent-decoded and in its
+    stored form.  Only rows whose title has a ``%`` go through Python."""
+    encoded = F.coalesce(F.col(raw).contains("%"), F.lit(False))
+    return (rows.where(~encoded).withColumn(name, stored_form(F.col(raw)))
+            .unionByName(rows.where(encoded).withColumn(name, stored_form(percent_decode(F.col(raw))))))

@@ -203,40 +203,6 @@ def pagerank_to_tolerance(edges: DataFrame, tol: float = 1e-6, reset: float = 0.
     return ranks.withColumn("rounds", F.lit(rounds).cast("int"))
 
 
-def delta_pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
-                   threshold: float = 5e-3, checkpoint_every: int = 5,
-                   min_hot_degree: int | None = None) -> DataFrame:
-    """Approximate static PageRank that only propagates significant changes.
-
-    The recurrence is linear, so ``r_k = r_0 + d_1 + ... + d_k`` with
-    ``d_k+1 = (1 - reset) * M d_k``.  Each round pushes only the vertex
-    changes whose size exceeds ``threshold`` times the vertex's rank so far;
-    the rest are dropped.  Rounds therefore touch a shrinking part of the
-    edge list, and the estimate never exceeds the exact rank.  Returns
-    ``(page_id, rank_estimate)``.
-    """
-    links, vertices, hot = _prepare(edges, min_hot_degree=min_hot_degree)
-    damp = 1.0 - reset
-    # r_1 - r_0 is pushed from every vertex: d_1(v) = damp * sum r_0(u) w(u, v)
-    ranks = vertices.select("page_id", F.lit(float(reset)).alias("rank"),
-                            F.lit(float(reset)).alias("delta"))
-    with adaptive_disabled(edges.sparkSession):
-        for i in range(iterations):
-            active = ranks.where(F.abs(F.col("delta")) > F.lit(threshold) * F.col("rank"))
-            pushed = (_contributions(links, active.select("page_id", F.col("delta").alias("rank")), hot)
-                      .groupBy("dst").agg((F.lit(damp) * F.sum("share")).alias("d"))
-                      .withColumnRenamed("dst", "page_id"))
-            ranks = (ranks.join(pushed, "page_id", "left")
-                     .select("page_id",
-                             (F.col("rank") + F.coalesce(F.col("d"), F.lit(0.0))).alias("rank"),
-                             F.coalesce(F.col("d"), F.lit(0.0)).alias("delta")))
-            if (i + 1) % checkpoint_every == 0:
-                ranks = ranks.checkpoint()
-    result = ranks.select("page_id", F.col("rank").alias("rank_estimate")).checkpoint()
-    _release(links, vertices)
-    return result
-
-
 def view_weights(edges: DataFrame, views: DataFrame) -> DataFrame:
     """Transition weights of an intentional surfer who follows links in
     proportion to the target's page views (plus one, so unviewed targets

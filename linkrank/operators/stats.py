@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.search import rank_order_key
-from linkrank.session import checkpoint_dir
+from linkrank.operators.components import connected_components
 
 
 def _positioned(top: DataFrame, *order) -> DataFrame:
@@ -135,32 +135,7 @@ def reciprocal_links(edges: DataFrame) -> DataFrame:
 
 
 def weakly_connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Label every vertex with the smallest id of its undirected component.
-
-    Min-label propagation over both edge directions, followed each round by
-    one pointer jump (a vertex adopts its label's label), which halves long
-    chains.  Labels only ever decrease and stay inside the component, so
-    they settle on its minimum; a round that changes no label ends the loop.
-    Each round's labels are checkpointed.
-    """
-    checkpoint_dir(edges.sparkSession)
-    und = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    neighbours = (und.select(F.col("src").alias("v"), F.col("dst").alias("u"))
-                  .unionByName(und.select(F.col("dst").alias("v"), F.col("src").alias("u")))
-                  .distinct().checkpoint())
-    labels = vertices.select(F.col("page_id").alias("v"), F.col("page_id").alias("label")).checkpoint()
-    while True:
-        offered = (neighbours.join(labels.withColumnRenamed("v", "u"), "u")
-                   .select("v", "label").unionByName(labels)
-                   .groupBy("v").agg(F.min("label").alias("label")))
-        jumped = (offered.join(offered.select(F.col("v").alias("label"), F.col("label").alias("up")),
-                               "label", "left")
-                  .select("v", F.least(F.col("label"), F.coalesce(F.col("up"), F.col("label")))
-                          .alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("page_id"), F.col("label").alias("component_id"))
+    """Label every vertex with the smallest id of its undirected component."""
+    found = connected_components(edges, "src", "dst").withColumnRenamed("vertex", "page_id")
+    return (vertices.select("page_id").join(found, "page_id", "left")
+            .select("page_id", F.coalesce("component", "page_id").alias("component_id")))

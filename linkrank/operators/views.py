@@ -4,7 +4,7 @@ Only the main wiki's projects count (desktop ``en`` and mobile ``en.m``);
 exact repeated rows (a doubled hour file) count once.  Titles are
 normalized (:mod:`linkrank.functions.titles`) and matched byte for byte to
 article titles.  Percent decoding is the one Python step (an Arrow-batched
-pandas UDF); it only does work for titles that contain ``%``.
+pandas UDF), and only titles that contain ``%`` go through it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.titles import normalize_title
+from linkrank.functions.titles import with_normal_title
+from linkrank.functions.times import utc_day
 
 MAIN_PROJECTS = ("en", "en.m")
 
@@ -28,14 +29,14 @@ def matched_views(page_views: DataFrame, articles: DataFrame) -> DataFrame:
     held by two ids matches both."""
     rows = main_project_rows(page_views).select(F.col("page_title").alias("raw_title"),
                                                 "view_hour", "views")
-    normalized = rows.withColumn("title", normalize_title(F.col("raw_title")))
+    normalized = with_normal_title(rows, "raw_title", "title")
     return normalized.join(articles.select("page_id", "title"), "title")
 
 
 def unmatched_rows(page_views: DataFrame, articles: DataFrame) -> DataFrame:
     """Deduplicated main-project rows whose normalized title is no article."""
     rows = main_project_rows(page_views)
-    normalized = rows.withColumn("title", normalize_title(F.col("page_title")))
+    normalized = with_normal_title(rows, "page_title", "title")
     return (normalized.join(articles.select("title"), "title", "left_anti")
             .drop("title"))
 
@@ -45,7 +46,7 @@ def hourly_article_views(matched: DataFrame) -> DataFrame:
 
 
 def daily_article_views(matched: DataFrame) -> DataFrame:
-    return (matched.groupBy("page_id", F.to_date("view_hour").alias("day"))
+    return (matched.groupBy("page_id", utc_day(F.col("view_hour")).alias("day"))
             .agg(F.sum("views").alias("views")))
 
 

@@ -29,9 +29,9 @@ latest AS (
          page_title AS ev_title
   FROM events WHERE change_type IN ('edit', 'new') AND page_id IS NOT NULL AND rev_id IS NOT NULL
   ORDER BY page_id, event_time DESC, rc_id DESC)
-SELECT coalesce(b.page_id, l.page_id) AS page_id, coalesce(b.page_namespace, l.ev_ns) AS page_namespace,
-       coalesce(b.page_title, replace(CASE WHEN l.ev_ns <> 0 AND contains(l.ev_title, ':')
-                 THEN substr(l.ev_title, instr(l.ev_title, ':') + 1) ELSE l.ev_title END, ' ', '_'))
+SELECT coalesce(b.page_id, l.page_id) AS page_id, CASE WHEN b.page_id IS NULL THEN l.ev_ns ELSE b.page_namespace END AS page_namespace,
+       CASE WHEN b.page_id IS NOT NULL THEN b.page_title ELSE replace(CASE WHEN l.ev_ns <> 0 AND contains(l.ev_title, ':')
+                 THEN substr(l.ev_title, instr(l.ev_title, ':') + 1) ELSE l.ev_title END, ' ', '_') END
          AS page_title,
        CASE WHEN l.page_id IS NOT NULL THEN l.rev_id ELSE b.page_latest END AS page_latest,
        CASE WHEN l.page_id IS NOT NULL THEN l.new_len ELSE b.page_len END AS page_len,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import clean, paths, rank, search, stats
-from linkrank.session import scratch_path
+from linkrank.session import scratch_path, shuffle_partitions
 from linkrank.sinks import tables as sink_tables
 from linkrank.sinks import text
 from linkrank.sources import staged as staged_source
@@ -171,19 +171,30 @@ def ranked_answers(spark: SparkSession, tables_dir: str):
 
     The path search needs only which articles are nodes, not their ranks, so
     PageRank and the search are submitted from two driver threads and run as
-    concurrent Spark jobs; the ranks are joined on to the chosen paths.
+    concurrent Spark jobs; the ranks are joined on to the chosen paths.  Both
+    read one cleaned edge list, written once, and PageRank has a session of its
+    own, because it changes settings that the search must not see.
     """
     requests = _requests(spark, tables_dir)
     articles, edges = main_graph(spark, tables_dir)
+    folder = scratch_path(spark, "ranked_answers")
+    edges.write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
     unranked = (articles.join(rank.graph_vertices(edges), "page_id", "left_semi")
                 .select("page_id", "title", F.lit(None).cast("double").alias("rank")))
-    pairs = paths.resolve_endpoints(requests, unranked)
+    pairs = paths.resolve_endpoints(requests, unranked).checkpoint()
+    ranking = spark.newSession()
+    ranking.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
+
+    def rank_pages() -> DataFrame:
+        rank.pagerank(ranking.read.parquet(f"{folder}/edges")).write.parquet(f"{folder}/ranks")
+        return spark.read.parquet(f"{folder}/ranks")
 
     def search() -> DataFrame:
         return paths.lightest_path(rank.link_weights(edges), pairs).checkpoint()
 
     with ThreadPoolExecutor(max_workers=2) as pool:
-        ranks = pool.submit(rank.pagerank, edges)
+        ranks = pool.submit(rank_pages)
         chosen = pool.submit(search)
         return requests, chosen.result(), rank.ranked_pages(articles, ranks.result())
 

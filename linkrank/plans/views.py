@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.times import utc_hour
 from linkrank.operators import rank, views
 from linkrank.plans.main_wiki import main_articles, main_graph, main_nodes
 from linkrank.session import scratch_path
@@ -19,24 +20,16 @@ def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pageview_ingest_job(page_views: DataFrame, articles: DataFrame, out_dir: str) -> DataFrame:
-    """Write per-article hourly views (partitioned by day) and quarantine the
-    rows that match no article.  Dynamic partition overwrite makes a rerun
-    for the same hours replace exactly those hours."""
+    """Write per-article hourly views and quarantine the rows that match no
+    article.  Both tables are partitioned by hour, so a run replaces the hours
+    it is given and leaves all others alone."""
     spark = page_views.sparkSession
-    hourly = views.hourly_article_views(views.matched_views(page_views, articles))
-    unmatched = views.unmatched_rows(page_views, articles)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (hourly.withColumn("day", F.to_date("view_hour"))
-         .write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_dir, "article_hourly")))
-        (unmatched.withColumn("day", F.to_date("view_hour"))
-         .write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_dir, "unmatched")))
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    outputs = {"article_hourly": views.hourly_article_views(views.matched_views(page_views, articles)),
+               "unmatched": views.unmatched_rows(page_views, articles)}
+    for name, rows in outputs.items():
+        (rows.withColumn("utc_hour", utc_hour(F.col("view_hour")))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("utc_hour").parquet(os.path.join(out_dir, name)))
     return (spark.read.parquet(os.path.join(out_dir, "article_hourly"))
             .select("page_id", "view_hour", "views"))
 

@@ -43,15 +43,6 @@ def test_approx_pagerank_bound_and_top_order(spark, small_tables):
                 assert est[a] > est[b]
 
 
-def test_delta_pagerank_bound(spark, small_tables):
-    from linkrank.operators import rank
-
-    edges = main_wiki.main_edges(spark, small_tables)
-    est = {r.page_id: r.rank_estimate for r in rank.delta_pagerank(edges).collect()}
-    exact = {r.page_id: r.rank for r in main_wiki.pagerank(spark, small_tables).collect()}
-    assert all(abs(est[k] - v) <= 0.1 * v + 0.05 for k, v in exact.items())
-
-
 def test_degree_quantiles_rank_error(spark, small_tables, con):
     degrees = sorted(n for (n,) in con.execute("""
         WITH a AS (SELECT DISTINCT page_id, page_title AS title FROM wiki_page
