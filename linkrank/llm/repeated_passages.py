@@ -34,9 +34,9 @@ from linkrank.llm.text import byte_strings
 from linkrank.session import checkpoint_dir, shuffle_partitions
 
 ANCHOR = 16
-_RUN = 1 << 21  # bytes hashed at a time
-_BATCH = 1 << 24  # bytes whose segments are packed together
-_SHARD = 1 << 23  # bytes of text for each shard and block
+_RUN = 1 << 20  # bytes hashed at a time
+_BATCH = 1 << 23  # bytes whose segments are packed together
+_SHARD = 1 << 22  # bytes of text for each shard and block
 _BYTE = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -175,7 +175,7 @@ def _send_segments(length: int, shards: int, blocks: int):
         if not len(doc):
             return
         order, _, repeat = _first_owner(doc, anchor, print_)
-        again, first = order[repeat], order[~repeat]
+        again, first = np.sort(order[repeat]), np.sort(order[~repeat])  # by document: packs well
         shard = (anchor[first] % np.uint64(shards)).astype(np.int64)
         yield _packed(shard, "shard", doc_id=doc[first], start=start[first], runs=runs[first],
                       anchor=(anchor[first] >> np.uint64(32)).astype(np.uint32).view(np.int32),
