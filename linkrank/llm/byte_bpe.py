@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from linkrank.llm.text import byte_strings
+from linkrank.llm.text import byte_strings, slices
 
 #: How texts are cut into pieces before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -131,7 +131,7 @@ class Codec:
     """Encodes and decodes whole texts; pieces met before are remembered."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
-                 remembered: int = 1 << 18):
+                 remembered: int = 1 << 17):
         import regex
 
         # White space as Unicode defines it, without the control characters
@@ -164,7 +164,7 @@ def encode(text: Column, table: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     @arrow_udf(BinaryType())
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = codec(table, pattern).encode
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([encode_text(raw.decode("utf-8", "replace"))
                             for raw in byte_strings(batch)], pa.binary())
 
@@ -176,12 +176,27 @@ def decode(token_ids: Column, table: bytes, pattern: str = SPLIT_PATTERN) -> Col
     @arrow_udf(BinaryType())
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode_ids = codec(table, pattern).decode
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array(map(decode_ids, byte_strings(batch)), pa.binary())
 
     return apply(token_ids)
 
 
+def encode_and_decode(text: Column, table: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """Struct of ``token_ids`` and the bytes they decode to, ``decoded``, made
+    together so that a task needs one Python worker only."""
+    @arrow_udf(StructType([StructField("token_ids", BinaryType()), StructField("decoded", BinaryType())]))
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = codec(table, pattern)
+        for batch in slices(batches):
+            packed = [own.encode(raw.decode("utf-8", "replace")) for raw in byte_strings(batch)]
+            yield pa.StructArray.from_arrays(
+                [pa.array(packed, pa.binary()), pa.array(map(own.decode, packed), pa.binary())],
+                names=["token_ids", "decoded"])
+
+    return apply(text)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``docs`` with ``token_ids``, ``n_tokens`` and ``decoded`` added.
 
@@ -190,6 +205,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     with open(ranks_path, "rb") as file:
         table = file.read()
-    return (docs.withColumn("token_ids", encode(F.col("text"), table))
-            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-            .withColumn("decoded", decode(F.col("token_ids"), table)))
+    return (docs.withColumn("__both", encode_and_decode(F.col("text"), table))
+            .withColumn("token_ids", F.col("__both.token_ids"))
+            .withColumn("decoded", F.col("__both.decoded")).drop("__both")
+            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")))

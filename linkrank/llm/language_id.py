@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from linkrank.llm.text import byte_strings
+from linkrank.llm.text import byte_strings, slices
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 300
@@ -108,7 +108,7 @@ def identify(text: Column, profiles: dict[str, list[int]]) -> Column:
     @arrow_udf(StructType([StructField("lang", StringType()), StructField("score", DoubleType())]))
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = Profiles(profiles)
-        for batch in batches:
+        for batch in slices(batches):
             guesses = [table.guess(raw) for raw in byte_strings(batch)]
             yield pa.StructArray.from_arrays(
                 [pa.array([g[0] for g in guesses], pa.string()),

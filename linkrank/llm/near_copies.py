@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.shingles import mixed, shingle_set
-from linkrank.llm.text import byte_strings
+from linkrank.llm.text import byte_strings, slices
 from linkrank.operators.components import connected_components
 from linkrank.session import checkpoint_dir
 
@@ -48,7 +48,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 def _describe(shingle_words: int):
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, prints, keys = [], [], []
             for raw in byte_strings(batch["text"]):
                 found = shingle_set(raw.lower(), shingle_words)

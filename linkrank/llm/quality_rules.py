@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
-from linkrank.llm.text import WORD_BREAKS, byte_strings
+from linkrank.llm.text import WORD_BREAKS, byte_strings, slices
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -58,7 +58,7 @@ def count_text(raw: bytes) -> tuple[int, ...]:
 @arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
 def text_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Counts of each whole text; a null or empty text has zeros throughout."""
-    for texts in batches:
+    for texts in slices(batches):
         rows = [count_text(raw) for raw in byte_strings(texts)]
         columns = np.array(rows, dtype=np.int64).reshape(-1, len(COUNTS)).T
         yield pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(COUNTS))

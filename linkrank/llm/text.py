@@ -6,6 +6,8 @@ form feed and carriage return.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.size(F.array_remove(pieces, "")), F.lit(0)).cast("long")
 
 
+def slices(batches: Iterable[pa.Array], most: int = 1 << 22) -> Iterator[pa.Array]:
+    """Arrow arrays cut into parts of about ``most`` bytes, so that only a small
+    part of a batch is ever held as Python objects."""
+    for batch in batches:
+        rows = max(1, len(batch) * most // max(batch.nbytes, 1))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()  # a Python worker outlives its tasks
+
+
 def byte_strings(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text of an Arrow array; null gives none."""
     return [value or b"" for value in texts.cast(pa.binary()).to_pylist()]

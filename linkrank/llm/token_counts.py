@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-from linkrank.llm.text import byte_strings
+from linkrank.llm.text import byte_strings, slices
 
 
 class ChunkedCounter:
@@ -118,7 +118,7 @@ def token_count(text: Column, tokenizer_json: str, *, chunk: int = 1 << 16,
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(definition)
         counter = ChunkedCounter(tokenizer, chunk, overlap)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [raw.decode("utf-8", "replace") for raw in byte_strings(batch)]
             counts = np.zeros(len(texts), dtype=np.int64)
             short = [i for i, text in enumerate(texts) if len(text) <= chunk]
