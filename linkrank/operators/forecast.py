@@ -1,12 +1,11 @@
 """Predicting an article's page views on the last day.
 
 Features come only from days before the predicted day and from the link
-graph: views the day before, the mean over the week before, the number of
-days with views, and the in-degree.  A linear model on log-scaled values is
-fitted to predict day ``D - 1`` from the days before it, then applied one
-day later to predict ``D`` — so day ``D`` never enters the features or the
-fit.  Quality is the Spearman rank correlation between predicted and actual
-``D`` views, computed with Spark's distributed ranking.
+graph: views the day before and a week before, means over the last days, over
+the same weekdays and over four weeks, the days with views, and the in-degree.
+A linear model on log-scaled values is fitted to predict the day before the
+last one and the last one's weekday a week earlier, then applied to the last
+day, whose views enter neither the features nor the fit.
 """
 
 from __future__ import annotations
@@ -16,44 +15,57 @@ import datetime as dt
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ["log_last", "log_week", "active_days", "log_in_degree"]
+from linkrank.session import checkpoint_dir
+
+FEATURES = ["last", "week_ago", "three_days", "week", "weekdays", "month", "active_days", "in_edges"]
 
 
 def _features(daily: DataFrame, in_degree: DataFrame, target_day: dt.date) -> DataFrame:
-    before = daily.where(F.col("day") < F.lit(target_day))
-    last = F.date_sub(F.lit(target_day), 1)
-    week_start = F.date_sub(F.lit(target_day), 7)
-    per_page = before.groupBy("page_id").agg(
-        F.sum(F.when(F.col("day") == last, F.col("views")).otherwise(0)).alias("last"),
-        F.sum(F.when(F.col("day") >= week_start, F.col("views")).otherwise(0)).alias("week"),
-        F.countDistinct("day").alias("active_days"))
+    """Log-scaled features and ``actual`` views of each article seen before
+    ``target_day``."""
+    age = F.datediff(F.lit(target_day), F.col("day"))
+
+    def mean(days: Column, count: int) -> Column:
+        return F.log1p(F.sum(F.when(days, F.col("views")).otherwise(0)) / F.lit(float(count)))
+
+    per_page = daily.where(age > 0).groupBy("page_id").agg(
+        mean(age == 1, 1).alias("last"), mean(age == 7, 1).alias("week_ago"),
+        mean(age <= 3, 3).alias("three_days"), mean(age <= 7, 7).alias("week"),
+        mean((age <= 28) & (age % 7 == 0), 4).alias("weekdays"), mean(age <= 28, 28).alias("month"),
+        F.log1p(F.count(F.lit(1))).alias("active_days"))
     actual = (daily.where(F.col("day") == F.lit(target_day))
               .select("page_id", F.col("views").alias("actual")))
     return (per_page.join(in_degree, "page_id", "left").join(actual, "page_id", "left")
-            .select("page_id",
-                    F.log1p("last").alias("log_last"),
-                    F.log1p(F.col("week") / F.lit(7.0)).alias("log_week"),
-                    F.col("active_days").cast("double").alias("active_days"),
-                    F.log1p(F.coalesce(F.col("in_edges"), F.lit(0))).alias("log_in_degree"),
-                    F.coalesce(F.col("actual"), F.lit(0)).cast("double").alias("actual")))
+            .withColumn("in_edges", F.log1p(F.coalesce("in_edges", F.lit(0))))
+            .withColumn("actual", F.coalesce("actual", F.lit(0)).cast("double")))
 
 
-def forecast_last_day(daily: DataFrame, edges: DataFrame) -> tuple[DataFrame, float]:
+def forecast_last_day(daily: DataFrame, edges: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """``(page_id, predicted_views)`` for every article with views before the
-    last day, and the Spearman correlation of the predictions with that day."""
+    last day, and how good the predictions are.
+
+    The quality figures are the Spearman correlation with that day's views and
+    the mean difference of logarithms, ``log_error``, beside the one that the
+    views of a week before would have, ``week_ago_log_error``.
+    """
+    checkpoint_dir(daily.sparkSession)
+    daily = daily.checkpoint()
     last_day = daily.agg(F.max("day").alias("d")).first()["d"]
-    in_degree = edges.groupBy(F.col("dst").alias("page_id")).agg(F.count(F.lit(1)).alias("in_edges"))
+    if last_day is None:
+        return daily.select("page_id", F.col("views").cast("double").alias("predicted_views")), {}
+    in_degree = edges.groupBy(F.col("dst").alias("page_id")).agg(F.count(F.lit(1)).alias("in_edges")).checkpoint()
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train = assembler.transform(_features(daily, in_degree, last_day - dt.timedelta(days=1))
-                                .withColumn("label", F.log1p("actual")))
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(train)
+    earlier = [_features(daily, in_degree, last_day - dt.timedelta(days=n)) for n in (1, 7)]
+    known = earlier[0].unionByName(earlier[1]).withColumn("label", F.log1p("actual"))
+    model = LinearRegression(regParam=0.001).fit(assembler.transform(known))
     scored = model.transform(assembler.transform(_features(daily, in_degree, last_day)))
-    predictions = scored.select("page_id", F.greatest(F.expm1("prediction"), F.lit(0.0))
-                                .alias("predicted_views"), "actual").cache()
-    pairs = VectorAssembler(inputCols=["predicted_views", "actual"], outputCol="pair") \
-        .transform(predictions)
-    quality = float(Correlation.corr(pairs, "pair", "spearman").first()[0][0, 1])
-    return predictions.select("page_id", "predicted_views"), quality
+    scored = scored.select("page_id", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_views"),
+                           "actual", "week_ago").checkpoint()
+    errors = scored.agg(F.avg(F.abs(F.log1p("predicted_views") - F.log1p("actual"))).alias("log_error"),
+                        F.avg(F.abs(F.col("week_ago") - F.log1p("actual"))).alias("week_ago_log_error")).first()
+    pairs = VectorAssembler(inputCols=["predicted_views", "actual"], outputCol="pair").transform(scored)
+    spearman = float(Correlation.corr(pairs, "pair", "spearman").first()[0][0, 1])
+    return scored.select("page_id", "predicted_views"), {"spearman": spearman, **errors.asDict()}

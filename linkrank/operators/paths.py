@@ -12,6 +12,7 @@ source id, level by level, as distributed joins:
   allowed level only requested targets are expanded;
 * with a hop limit, a node is kept only if some requested target lies within
   the hops still allowed (sets computed by a short backward search);
+* the links of a node with a large share of all links are spread over buckets;
 * every level is checkpointed to the shared checkpoint folder.
 
 The lightest-path search keeps, per ``(from_id, node)``, only the minimum of
@@ -31,6 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.operators.rank import copy_to_buckets, hot_sources, spread_links
 from linkrank.session import checkpoint_dir, fixed_cache_partitioning, shuffle_partitions
 
 COST_SCALE = 1e12
@@ -75,7 +77,7 @@ def _search_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
-                  order: str, record_levels: bool = False):
+                  order: str, record_levels: bool = False, min_hot_degree: int | None = None):
     """Level-synchronous search shared by the path operators.
 
     ``order`` is ``"cost"`` (keep min (cost, path, total_weight) per node) or
@@ -87,7 +89,8 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
     spark = links.sparkSession
     checkpoint_dir(spark)
     wanted = _search_pairs(pairs).checkpoint()
-    step = _cached_by_source(links.select("src", "dst", "weight", link_cost().alias("c")))
+    step, hot = _cached_by_source(links.select("src", "dst", "weight", link_cost().alias("c")),
+                                  min_hot_degree)
 
     # useful[j]: nodes that reach some wanted target within j hops.
     useful = _useful_nodes(step, wanted, max_hops - 1) if max_hops is not None else None
@@ -109,7 +112,7 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
             # Only links into a still-wanted target can finish a path now.
             targets = remaining.select(F.col("to_id").alias("dst")).distinct()
             links_here = step.join(targets, "dst", "left_semi")
-        grown = (frontier.join(links_here, frontier.node == links_here.src)
+        grown = (_follow(frontier, links_here, hot)
                  .select("from_id", F.col("src").alias("pred"), F.col("dst").alias("node"),
                          (F.col("cost") + F.col("c")).alias("cost"),
                          F.array_append("path", F.col("dst")).alias("path"),
@@ -173,19 +176,31 @@ def _useful_nodes(step: DataFrame, wanted: DataFrame, depth: int) -> list[DataFr
     return sets
 
 
-def _cached_by_source(links: DataFrame) -> DataFrame:
+def _cached_by_source(links: DataFrame, min_hot_degree: int | None = None
+                      ) -> tuple[DataFrame, DataFrame | None]:
     """Links hash-partitioned by ``src`` and cached with that partitioning,
-    so each search level shuffles only its frontier, never the link list,
-    and the cleaning plan behind the links runs once."""
+    so each search level shuffles only its frontier, never the link list.
+    Returned with the sources whose links are spread over buckets, if any."""
     spark = links.sparkSession
+    parts = shuffle_partitions(spark)
+    hot = hot_sources(links, parts, min_hot_degree)
     with fixed_cache_partitioning(spark):
-        cached = (links.repartition(shuffle_partitions(spark), "src")
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+        cached = spread_links(links, hot, parts).persist(StorageLevel.MEMORY_AND_DISK)
         cached.count()
-    return cached
+    return cached, hot
 
 
-def lightest_path(links: DataFrame, pairs: DataFrame, max_hops: int = 4) -> DataFrame:
+def _follow(frontier: DataFrame, links: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """The frontier's rows with each link out of their ``node``.  A row at a hot
+    node is copied to the buckets of its links."""
+    rows = frontier.withColumnRenamed("node", "src")
+    if hot is None:
+        return rows.join(links, "src")
+    return copy_to_buckets(rows, hot).join(links, ["src", "salt"]).drop("salt")
+
+
+def lightest_path(links: DataFrame, pairs: DataFrame, max_hops: int = 4,
+                  min_hot_degree: int | None = None) -> DataFrame:
     """Per request, the lightest of the fewest-hop paths of its pairs.
 
     Candidates of a pair are its paths with the fewest hops (1..max_hops).
@@ -194,7 +209,7 @@ def lightest_path(links: DataFrame, pairs: DataFrame, max_hops: int = 4) -> Data
     cost)``; a lighter but longer path never beats a shorter one of the same
     pair.
     """
-    found, _ = _level_search(links, pairs, max_hops, order="cost")
+    found, _ = _level_search(links, pairs, max_hops, order="cost", min_hot_degree=min_hot_degree)
     per_request = pairs.join(found, ["from_id", "to_id"])
     best = F.min(F.struct("cost", "path", "hops", "total_weight"))
     return (per_request.groupBy("request_id").agg(best.alias("b"))
@@ -330,13 +345,13 @@ def reachable_counts(edges: DataFrame, sources: DataFrame, max_hops: int = 4) ->
     """For each source id, the number of vertices at each exact forward
     distance 1..max_hops.  Returns ``(page_id, hops, reached)`` with zeros."""
     checkpoint_dir(edges.sparkSession)
-    step = _cached_by_source(edges.select("src", "dst").distinct())
+    step, hot = _cached_by_source(edges.select("src", "dst").distinct())
     frontier = sources.select(F.col("page_id").alias("from_id"),
                               F.col("page_id").alias("node")).distinct().checkpoint()
     visited = frontier
     counts = []
     for level in range(1, max_hops + 1):
-        reached = (frontier.join(step, frontier.node == step.src)
+        reached = (_follow(frontier, step, hot)
                    .select("from_id", F.col("dst").alias("node")).distinct()
                    .join(visited, ["from_id", "node"], "left_anti")
                    .checkpoint())
@@ -367,22 +382,34 @@ def rank_link_costs(edges: DataFrame, ranks: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.min("weight").alias("weight")))
 
 
+def _cost_limits(best: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(from_id, most)`` for each source whose targets all have a cost: the
+    largest of them.  Costs only grow along a path, so dearer nodes are on no
+    better path to a target."""
+    costs = wanted.join(best.select("from_id", F.col("node").alias("to_id"), "cost"),
+                        ["from_id", "to_id"], "left")
+    return (costs.groupBy("from_id")
+            .agg(F.max("cost").alias("most"), F.count_if(F.col("cost").isNull()).alias("missing"))
+            .where(F.col("missing") == 0).select("from_id", "most"))
+
+
 def least_weight_path(costs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Least total-cost path per request, any number of hops (non-negative
     costs).  Frontier Bellman-Ford: each round relaxes only the links out of
     nodes whose best cost improved in the previous round, per ``(from_id,
-    node)``; it stops when nothing improves.  Ties go to fewer hops, then the
+    node)``, and no node dearer than all targets of its source (once these have
+    a cost); it stops when nothing improves.  Ties go to fewer hops, then the
     smaller id array.  Returns ``(request_id, hops, path, total_cost)``."""
     checkpoint_dir(costs.sparkSession)
     wanted = _search_pairs(pairs).checkpoint()
-    step = costs.select("src", "dst", "weight").checkpoint()
+    step, hot = _cached_by_source(costs.select("src", "dst", "weight"))
     best = (wanted.select("from_id").distinct()
             .select("from_id", F.col("from_id").alias("node"), F.lit(0.0).alias("cost"),
                     F.array(F.col("from_id")).alias("path"))
             .checkpoint())
     frontier = best
     while True:
-        offered = (frontier.join(step, frontier.node == step.src)
+        offered = (_follow(frontier, step, hot)
                    .where(~F.array_contains("path", F.col("dst")))
                    .select("from_id", F.col("dst").alias("node"),
                            (F.col("cost") + F.col("weight")).alias("cost"),
@@ -392,7 +419,9 @@ def least_weight_path(costs: DataFrame, pairs: DataFrame) -> DataFrame:
                    .select("from_id", "node", "o.cost", "o.path"))
         current = best.select("from_id", "node", F.col("cost").alias("old"),
                               F.col("path").alias("old_path"))
-        improved = (offered.join(current, ["from_id", "node"], "left")
+        improved = (offered.join(_cost_limits(best, wanted), "from_id", "left")
+                    .where(F.col("most").isNull() | (F.col("cost") <= F.col("most")))
+                    .join(current, ["from_id", "node"], "left")
                     .where(F.col("old").isNull()
                            | (F.struct("cost", F.size("path"), "path")
                               < F.struct("old", F.size("old_path"), "old_path")))
@@ -403,6 +432,7 @@ def least_weight_path(costs: DataFrame, pairs: DataFrame) -> DataFrame:
         best = (best.join(improved.select("from_id", "node"), ["from_id", "node"], "left_anti")
                 .unionByName(improved).checkpoint())
         frontier = improved
+    step.unpersist()
     reached = best.join(wanted.withColumnRenamed("to_id", "node"), ["from_id", "node"], "left_semi")
     per_request = pairs.join(reached.withColumnRenamed("node", "to_id"), ["from_id", "to_id"])
     choice = F.min(F.struct("cost", F.size("path").alias("n"), "path"))

@@ -68,10 +68,7 @@ def _contributions(links: DataFrame, ranks: DataFrame, hot: DataFrame | None = N
     if hot is None:
         return links.join(shares.hint("shuffle_hash"), "src").select(
             "dst", (F.col("rank") * F.col("weight")).alias("share"))
-    fanned = (shares.join(F.broadcast(hot), "src", "left")
-              .select("src", "rank", F.explode(F.sequence(
-                  F.lit(0), F.coalesce(F.col("fan"), F.lit(1)) - 1)).alias("salt")))
-    return links.join(fanned.hint("shuffle_hash"), ["src", "salt"]).select(
+    return links.join(copy_to_buckets(shares, hot).hint("shuffle_hash"), ["src", "salt"]).select(
         "dst", (F.col("rank") * F.col("weight")).alias("share"))
 
 
@@ -107,12 +104,31 @@ def hot_sources(weights: DataFrame, parts: int, min_degree: int | None = None) -
             .checkpoint())
 
 
+def spread_links(links: DataFrame, hot: DataFrame | None, parts: int) -> DataFrame:
+    """``links`` hash-partitioned by source.  Those of ``hot`` sources are
+    spread over ``salt`` buckets by target, so no task holds one source's
+    whole fan-out; the column is there only with hot sources."""
+    if hot is None:
+        return links.repartition(parts, "src")
+    salt = F.when(F.col("fan").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("dst"), F.col("fan")).cast("int"))
+    return (links.join(F.broadcast(hot), "src", "left")
+            .select(*links.columns, salt.alias("salt")).repartition(parts, "src", "salt"))
+
+
+def copy_to_buckets(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """``rows`` with a ``salt`` column: one copy for each bucket that
+    :func:`spread_links` gave the links of the row's ``src``."""
+    return (rows.join(F.broadcast(hot), "src", "left")
+            .select(*rows.columns, F.explode(F.sequence(
+                F.lit(0), F.coalesce(F.col("fan"), F.lit(1)) - 1)).alias("salt")))
+
+
 def _prepare(edges: DataFrame, weighted: DataFrame | None = None,
              min_hot_degree: int | None = None):
     """Hash-partition the weighted links by source and the vertex set by id,
     and persist both, so every round joins them without re-running the
-    cleaning plan.  Links of hot sources are spread over salt buckets by
-    target so no task holds one source's whole fan-out.  A lost cached block
+    cleaning plan.  A lost cached block
     is rebuilt from its lineage; the ranks are checkpointed to reliable
     storage."""
     spark = edges.sparkSession
@@ -121,15 +137,7 @@ def _prepare(edges: DataFrame, weighted: DataFrame | None = None,
     source = link_weights(edges) if weighted is None else weighted
     hot = hot_sources(source, parts, min_hot_degree)
     with fixed_cache_partitioning(spark):
-        if hot is None:
-            links = source.repartition(parts, "src")
-        else:
-            salt = F.when(F.col("fan").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64("dst"), F.col("fan")).cast("int"))
-            links = (source.join(F.broadcast(hot), "src", "left")
-                     .select("src", "dst", "weight", salt.alias("salt"))
-                     .repartition(parts, "src", "salt"))
-        links = links.persist(StorageLevel.MEMORY_AND_DISK)
+        links = spread_links(source, hot, parts).persist(StorageLevel.MEMORY_AND_DISK)
         vertices = (graph_vertices(edges).repartition(parts, "page_id")
                     .persist(StorageLevel.MEMORY_AND_DISK))
         links.count()

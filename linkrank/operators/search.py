@@ -5,13 +5,11 @@ case-sensitive, no trimming, and ``_`` or ``%`` are ordinary characters
 (so no ``LIKE``).  Prefixes shorter than ``min_length`` code points match
 nothing.
 
-Plan: instead of comparing every prefix with every title, each title emits
-its own prefixes of ``min_length`` .. ``key_length`` characters as join keys,
-and each search prefix joins on its first ``min(len, key_length)``
-characters.  Prefixes shorter than ``key_length`` then meet only true
-matches; longer ones meet the titles sharing ``key_length`` characters and
-are checked with ``startswith``.  A title is emitted ``key_length -
-min_length + 1`` times at most, and no pair that cannot match is formed.
+Plan: every title emits its own prefixes of the lengths that are searched for,
+and each distinct prefix joins on all of its characters.  So no pair that
+cannot match is formed, and a prefix that many people type is matched once.
+Prefixes longer than ``key_length`` characters, more than a wiki allows in a
+title, join on the first of them and are then checked whole.
 """
 
 from __future__ import annotations
@@ -20,34 +18,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_LENGTH = 4
-KEY_LENGTH = 8
+KEY_LENGTH = 255
 AUTOCOMPLETE_SIZE = 10
 
 
-def _title_keys(nodes: DataFrame, min_length: int, key_length: int) -> DataFrame:
-    lengths = F.sequence(F.lit(min_length),
-                         F.least(F.length("title"), F.lit(key_length)))
-    return (nodes.where(F.length("title") >= min_length)
-            .select("page_id", "title", *([c for c in ("rank",) if c in nodes.columns]),
-                    F.explode(lengths).alias("_n"))
-            .select("*", F.expr("substring(title, 1, _n)").alias("_key"))
-            .drop("_n"))
+def _searches(prefixes: DataFrame, min_length: int) -> DataFrame:
+    return prefixes.where(F.length("prefix") >= min_length).select("search_id", "prefix")
+
+
+def prefix_matches(nodes: DataFrame, prefixes: DataFrame, key_length: int = KEY_LENGTH) -> DataFrame:
+    """The columns of ``nodes`` with each distinct ``prefix`` of their titles."""
+    keyed = (prefixes.select("prefix").distinct()
+             .withColumn("_key", F.substring("prefix", 1, key_length)))
+    lengths = [row.n for row in keyed.select(F.length("_key").alias("n")).distinct().collect()]
+    fitting = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("title"))
+    titles = (nodes.withColumn("_n", F.explode(fitting))
+              .withColumn("_key", F.expr("substring(title, 1, _n)")))
+    return (keyed.join(titles, "_key").where(F.col("title").startswith(F.col("prefix")))
+            .select("prefix", *nodes.columns))
 
 
 def search_titles(nodes: DataFrame, prefixes: DataFrame, min_length: int = MIN_LENGTH,
-                  key_length: int = KEY_LENGTH, with_rank: bool = False) -> DataFrame:
+                  key_length: int = KEY_LENGTH) -> DataFrame:
     """``(search_id, page_id, title)`` for every node title starting with the
-    search's prefix.  ``with_rank`` also keeps the node's ``rank``."""
-    key_length = max(key_length, min_length)
-    wanted = (prefixes.where(F.col("prefix").isNotNull()
-                             & (F.length("prefix") >= min_length))
-              .select("search_id", "prefix",
-                      F.expr(f"substring(prefix, 1, {key_length})").alias("_key")))
-    titles = _title_keys(nodes, min_length, key_length)
-    matched = (wanted.join(titles, "_key")
-               .where(F.col("title").startswith(F.col("prefix"))))
-    cols = ["search_id", "page_id", "title"] + (["rank"] if with_rank else [])
-    return matched.select(*cols)
+    search's prefix."""
+    searches = _searches(prefixes, min_length)
+    matches = prefix_matches(nodes.select("page_id", "title"), searches, key_length)
+    return searches.join(matches, "prefix").select("search_id", "page_id", "title")
 
 
 def rank_order_key(rank_col: str = "rank"):
@@ -58,10 +55,9 @@ def rank_order_key(rank_col: str = "rank"):
 def ranked_autocomplete(nodes: DataFrame, prefixes: DataFrame, size: int = AUTOCOMPLETE_SIZE,
                         min_length: int = MIN_LENGTH) -> DataFrame:
     """Each search's ``size`` best matches by rank, then title, then id."""
-    matches = search_titles(nodes, prefixes, min_length=min_length, with_rank=True)
-    order = Window.partitionBy("search_id").orderBy(rank_order_key(), F.col("title"),
-                                                    F.col("page_id"))
-    return (matches.withColumn("position", F.row_number().over(order))
-            .where(F.col("position") <= size)
-            .select("search_id", F.col("position").cast("int").alias("position"),
-                    "page_id", "title", "rank"))
+    searches = _searches(prefixes, min_length)
+    matches = prefix_matches(nodes.select("page_id", "title", "rank"), searches)
+    order = Window.partitionBy("prefix").orderBy(rank_order_key(), F.col("title"), F.col("page_id"))
+    best = (matches.withColumn("position", F.row_number().over(order).cast("int"))
+            .where(F.col("position") <= size))
+    return searches.join(best, "prefix").select("search_id", "position", "page_id", "title", "rank")

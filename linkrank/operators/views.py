@@ -50,6 +50,14 @@ def daily_article_views(matched: DataFrame) -> DataFrame:
             .agg(F.sum("views").alias("views")))
 
 
+def matched_view_days(view_days: DataFrame, articles: DataFrame) -> DataFrame:
+    """``(page_id, day, views)`` from a table of daily counts, its rows chosen
+    and matched to articles as hourly ones are."""
+    normalized = with_normal_title(main_project_rows(view_days), "page_title", "title")
+    return (normalized.join(articles.select("page_id", "title"), "title")
+            .groupBy("page_id", F.col("view_day").alias("day")).agg(F.sum("views").alias("views")))
+
+
 def top_viewed_daily(daily: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most viewed articles per day; ties by id.  The filter on
     ``row_number`` lets Spark keep only the top ``k`` per day on each map

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import clean, paths, rank, search, stats
+from linkrank.operators import clean, paths, rank, redirects, search, stats
 from linkrank.session import scratch_path, shuffle_partitions
 from linkrank.sinks import tables as sink_tables
 from linkrank.sinks import text
@@ -316,6 +316,12 @@ def double_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   stats.redirect_ids(tables.wiki_page(spark, tables_dir)))
 
 
+def merged_redirect_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often real articles link to each other, redirects followed."""
+    return redirects.merged_redirect_links(main_edges(spark, tables_dir),
+                                           stats.redirect_ids(tables.wiki_page(spark, tables_dir)))
+
+
 def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.reciprocal_links(main_edges(spark, tables_dir))
 
@@ -367,15 +373,26 @@ def weighted_path_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(os.path.join(out_dir, "status"))
 
 
-def streaming_path_answers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Answer ``path_requests`` read as a stream; returns the hop rows."""
+def _streamed_answers(spark: SparkSession, tables_dir: str,
+                      work_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Answer ``path_requests`` read as a stream: ``(hops, status)``."""
     work_dir = work_dir or scratch_path(spark, "streaming_path_answers")
     nodes, links, _ = _path_inputs(spark, tables_dir, ranked=True)
     request_stream.answer_request_stream(spark, tables.table_path(tables_dir, "path_requests"),
                                          nodes, links, os.path.join(work_dir, "answers"),
                                          os.path.join(work_dir, "checkpoint"))
-    hops, _ = request_stream.read_answers(spark, os.path.join(work_dir, "answers"))
-    return hops
+    return request_stream.read_answers(spark, os.path.join(work_dir, "answers"))
+
+
+def streaming_path_answers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Hop rows of the path requests that arrive on a stream."""
+    return _streamed_answers(spark, tables_dir, work_dir)[0]
+
+
+def streaming_path_answers_status(spark: SparkSession, tables_dir: str,
+                                  work_dir: str | None = None) -> DataFrame:
+    """One status per path request that arrives on a stream, misses included."""
+    return _streamed_answers(spark, tables_dir, work_dir)[1].select("request_id", "status")
 
 
 def least_weight_path(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,6 +132,8 @@ SELECT r.request_id,
 FROM (SELECT DISTINCT request_id, from_title, to_title FROM path_requests) r
 LEFT JOIN best b USING (request_id)"""
 
+STREAMING_PATH_ANSWERS_STATUS_SQL = PATH_STATUS_SQL
+
 PATH_HOP_HISTOGRAM_SQL = "WITH RECURSIVE " + PATH_CTES + """,
 status AS (
   SELECT r.request_id,
@@ -320,6 +322,19 @@ SELECT DISTINCT src AS redirect_id, dst AS via_id FROM edges
 WHERE src <> dst AND src IN (SELECT page_id FROM redirects)
   AND dst IN (SELECT page_id FROM redirects)"""
 
+MERGED_REDIRECT_LINKS_SQL = "WITH RECURSIVE " + GRAPH_CTES + _REDIRECTS + """,
+reached(redirect_id, goal) AS (
+  SELECT src, dst FROM edges WHERE src IN (SELECT page_id FROM redirects)
+  UNION
+  SELECT r.redirect_id, e.dst FROM reached r JOIN edges e ON e.src = r.goal
+  WHERE r.goal IN (SELECT page_id FROM redirects)),
+final AS (
+  SELECT redirect_id AS page_id, goal FROM reached WHERE goal NOT IN (SELECT page_id FROM redirects)
+  UNION ALL
+  SELECT page_id, page_id FROM vertices WHERE page_id NOT IN (SELECT page_id FROM redirects))
+SELECT e.src, f.goal AS dst, count(*) AS links FROM edges e JOIN final f ON f.page_id = e.dst
+WHERE e.src NOT IN (SELECT page_id FROM redirects) GROUP BY e.src, f.goal"""
+
 RECIPROCAL_LINKS_SQL = "WITH " + GRAPH_CTES + """
 SELECT DISTINCT a.src AS page_a, a.dst AS page_b FROM edges a JOIN edges b
   ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst"""

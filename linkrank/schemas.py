@@ -50,6 +50,13 @@ PAGE_VIEWS = T.StructType([
     T.StructField("view_hour", T.TimestampType()),
 ])
 
+PAGE_VIEW_DAYS = T.StructType([
+    T.StructField("project", T.StringType()),
+    T.StructField("page_title", T.StringType()),
+    T.StructField("view_day", T.DateType()),
+    T.StructField("views", T.LongType()),
+])
+
 EDIT_FEED = T.StructType([
     T.StructField("rc_id", T.LongType()),
     T.StructField("event_time", T.TimestampType()),
@@ -88,6 +95,7 @@ TABLES = {
     "dump_lines": DUMP_LINES,
     "staged_lines": STAGED_LINES,
     "page_views": PAGE_VIEWS,
+    "page_view_days": PAGE_VIEW_DAYS,
     "edit_feed": EDIT_FEED,
     "path_requests": PATH_REQUESTS,
     "title_prefixes": TITLE_PREFIXES,

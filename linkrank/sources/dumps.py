@@ -13,6 +13,8 @@ spreads the statements over ``partitions`` tasks before they are exploded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def read_dump_text(spark: SparkSession, path: str, partitions: int | None = None
     """Dump files (plain or gzip) as ``(value)`` lines; with ``partitions``,
     the lines are spread round-robin so parsing is not bound to one task
     per compressed file."""
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     return lines.repartition(partitions) if partitions else lines
 
 
@@ -60,12 +62,13 @@ def dump_statements(lines: DataFrame) -> DataFrame:
                     .otherwise(F.col("_rest")).alias("payload")))
 
 
-def dump_tuples(statements: DataFrame, table_name: str) -> DataFrame:
-    """One row per tuple of ``table_name`` statements: ``fields`` (raw text)."""
+def dump_tuples(statements: DataFrame, table_name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per tuple of ``table_name`` statements: the columns ``keep`` and
+    ``fields`` (raw text)."""
     tuples = F.regexp_extract_all(F.col("payload"), F.lit(TUPLE_PATTERN), F.lit(1))
     return (statements.where(F.col("table_name") == table_name)
-            .select(F.explode(tuples).alias("_tuple"))
-            .select(F.regexp_extract_all(F.col("_tuple"), F.lit(FIELD_PATTERN), F.lit(1))
+            .select(*keep, F.explode(tuples).alias("_tuple"))
+            .select(*keep, F.regexp_extract_all(F.col("_tuple"), F.lit(FIELD_PATTERN), F.lit(1))
                     .alias("fields")))
 
 
@@ -100,28 +103,30 @@ def sql_escape(text: Column) -> Column:
     return out
 
 
-def dump_pages(statements: DataFrame, unescape: bool = False) -> DataFrame:
-    """``raw_pages`` (page_id, ns, title) from 13-field page tuples."""
+def dump_pages(statements: DataFrame, unescape: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """``raw_pages`` (page_id, ns, title) from 13-field page tuples, after the
+    columns ``keep`` of their statements."""
     f = F.col("fields")
     title = quoted_body(F.get(f, 2))
     if unescape:
         title = sql_unescape(title)
-    return (dump_tuples(statements, "page")
+    return (dump_tuples(statements, "page", keep)
             .where(F.size(f) == PAGE_FIELDS)
-            .select(F.get(f, 0).try_cast("bigint").alias("page_id"),
+            .select(*keep, F.get(f, 0).try_cast("bigint").alias("page_id"),
                     F.get(f, 1).try_cast("int").alias("ns"),
                     title.alias("title")))
 
 
-def dump_links(statements: DataFrame, unescape: bool = False) -> DataFrame:
-    """``raw_links`` (from_id, to_ns, to_title, from_ns) from 4-field tuples."""
+def dump_links(statements: DataFrame, unescape: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """``raw_links`` (from_id, to_ns, to_title, from_ns) from 4-field tuples,
+    after the columns ``keep`` of their statements."""
     f = F.col("fields")
     title = quoted_body(F.get(f, 2))
     if unescape:
         title = sql_unescape(title)
-    return (dump_tuples(statements, "pagelinks")
+    return (dump_tuples(statements, "pagelinks", keep)
             .where(F.size(f) == LINK_FIELDS)
-            .select(F.get(f, 0).try_cast("bigint").alias("from_id"),
+            .select(*keep, F.get(f, 0).try_cast("bigint").alias("from_id"),
                     F.get(f, 1).try_cast("int").alias("to_ns"),
                     title.alias("to_title"),
                     F.get(f, 3).try_cast("int").alias("from_ns")))

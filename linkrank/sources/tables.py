@@ -45,6 +45,10 @@ def page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_views")
 
 
+def page_view_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "page_view_days")
+
+
 def edit_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "edit_feed")
 
