@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import clean, paths, rank, redirects, search, stats
+from linkrank.operators import clean, paths, rank, redirects, search, stats, strong, suggest
 from linkrank.session import scratch_path, shuffle_partitions
 from linkrank.sinks import tables as sink_tables
 from linkrank.sinks import text
@@ -258,6 +258,14 @@ def ranked_autocomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.ranked_autocomplete(nodes, tables.title_prefixes(spark, tables_dir))
 
 
+def did_you_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closest article title for every requested title that names none."""
+    requests = _requests(spark, tables_dir)
+    return suggest.closest_titles(main_articles(spark, tables_dir),
+                                  requests.select(F.col("from_title").alias("title"))
+                                  .union(requests.select("to_title")))
+
+
 def main_nodes_for_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searchable titles are those of ranked articles; the rank value itself
     is not needed to match prefixes, so PageRank is skipped."""
@@ -331,6 +339,12 @@ def weakly_connected_components(spark: SparkSession, tables_dir: str) -> DataFra
     return stats.weakly_connected_components(edges, rank.graph_vertices(edges))
 
 
+def link_graph_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which articles reach each other both ways, and which only lead into or
+    out of that core: requests between the others may have no path."""
+    return strong.link_graph_core(main_edges(spark, tables_dir))
+
+
 # --- published files -------------------------------------------------------------
 
 def write_weights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

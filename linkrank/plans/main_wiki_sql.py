@@ -347,6 +347,23 @@ walk(page_id, reached) AS (
   SELECT w.page_id, u.b FROM walk w JOIN und u ON u.a = w.reached)
 SELECT page_id, min(reached) AS component_id FROM walk GROUP BY page_id"""
 
+LINK_GRAPH_CORE_SQL = "WITH RECURSIVE " + GRAPH_CTES + """,
+steps AS (SELECT DISTINCT src, dst FROM edges),
+reach(page_id, reached) AS (
+  SELECT page_id, page_id FROM vertices
+  UNION
+  SELECT r.page_id, s.dst FROM reach r JOIN steps s ON s.src = r.reached),
+parts AS (
+  SELECT a.page_id, min(a.reached) AS component_id FROM reach a JOIN reach b
+    ON b.page_id = a.reached AND b.reached = a.page_id GROUP BY a.page_id),
+core AS (SELECT component_id FROM parts GROUP BY component_id ORDER BY count(*) DESC, component_id LIMIT 1)
+SELECT page_id, component_id,
+       CASE WHEN component_id IN (FROM core) THEN 'core'
+            WHEN page_id IN (SELECT page_id FROM reach WHERE reached IN (FROM core)) THEN 'in'
+            WHEN page_id IN (SELECT reached FROM reach WHERE page_id IN (FROM core)) THEN 'out'
+            ELSE 'other' END AS region
+FROM parts"""
+
 PAGERANK_TO_TOLERANCE_SQL = "WITH RECURSIVE " + GRAPH_CTES + """,
 pr(i, page_id, rank) AS (
   SELECT 0, page_id, CAST(0.15 AS DOUBLE) FROM vertices
