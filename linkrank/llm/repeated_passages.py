@@ -14,6 +14,11 @@ corpus, so text that can match is first brought together:
    shard sorts its suffixes by induced sorting and reads the repeats off the
    common prefixes of neighbours.
 
+A common phrase can be the anchor of any number of different segments, too many
+for one task.  Such *crowded* anchors are found beforehand, and each run that
+picks one is a segment of its own with its own hash as anchor: equal runs still
+meet, and the phrase's segments spread over all shards.
+
 Hashes and positions travel packed, a few arrays for each batch and shard, and
 texts travel compressed, to keep the shuffles below the size of the text.
 """
@@ -25,18 +30,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.shingles import mixed
 from linkrank.llm.suffix_array import common_prefixes, suffix_array
-from linkrank.llm.text import byte_strings
+from linkrank.llm.text import byte_strings, slices
 from linkrank.session import checkpoint_dir, shuffle_partitions
 
 ANCHOR = 16
 _RUN = 1 << 20  # bytes hashed at a time
+_PROBE = 1 << 16  # bytes hashed at a time to look for crowded anchors
 _BATCH = 1 << 23  # bytes whose segments are packed together
 _SHARD = 1 << 22  # bytes of text for each shard and block
+_CROWD = 1 << 14  # different segments from which an anchor is crowded, about
 _BYTE = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -67,8 +75,9 @@ class _Hasher:
 
 
 def find_segments(hasher: _Hasher, data: np.ndarray, bounds: np.ndarray,
-                  length: int) -> tuple[np.ndarray, ...]:
-    """Segments of texts laid end to end, text ``i`` from ``bounds[i]``.
+                  length: int, crowded: np.ndarray = np.empty(0, np.uint64)) -> tuple[np.ndarray, ...]:
+    """Segments of texts laid end to end, text ``i`` from ``bounds[i]``; those
+    of ``crowded`` anchors, which are in order, as single runs.
 
     Returns for each the text, its first run's place in ``data``, its number
     of runs, the anchor's hash and the hash of all its bytes.
@@ -95,18 +104,25 @@ def find_segments(hasher: _Hasher, data: np.ndarray, bounds: np.ndarray,
     text = np.searchsorted(bounds, starts, side="right") - 1
     inside = starts + length <= bounds[text + 1]
     starts, runs, text = starts[inside], runs[inside], text[inside]
-    return (text, starts, runs, grams[chosen[starts]],
-            hasher.stretch(sums, starts, starts + runs + length - 1))
-
-
-def _pieces(raws: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
-    """Texts as ``(index, place, bytes)`` in lists of up to ``_RUN`` bytes; long
+    anchor = grams[chosen[starts]]
+    split = np.searchsorted(crowded, anchor, side="right") > np.searchsorted(crowded, anchor)
+    if split.any():
+        times = np.where(split, runs, 1)
+        text, starts, runs, anchor, split = (np.repeat(x, times) for x in (text, starts, runs, anchor, split))
+        starts = starts + np.arange(len(starts)) - np.repeat(np.cumsum(times) - times, times)
+        runs = np.where(split, 1, runs)
+    print_ = hasher.stretch(sums, starts, starts + runs + length - 1)
+    return text, starts, runs, np.where(split, print_, anchor), print_
+
+
+def _pieces(raws: list[bytes], length: int, most: int = _RUN) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Texts as ``(index, place, bytes)`` in lists of up to ``most`` bytes; long
     ones are cut so that every run of ``length`` bytes is in one piece."""
     group, held = [], 0
     for index, raw in enumerate(raws):
-        for place in range(0, max(len(raw) - length + 1, 0), _RUN - length):
-            piece = raw[place:place + _RUN - 1]
-            if held + len(piece) > _RUN:
+        for place in range(0, max(len(raw) - length + 1, 0), most - length):
+            piece = raw[place:place + most - 1]
+            if held + len(piece) > most:
                 yield group
                 group, held = [], 0
             group.append((index, place, piece))
@@ -148,7 +164,40 @@ def _first_owner(doc: np.ndarray, anchor: np.ndarray, print_: np.ndarray):
     return order, new, doc > doc[new][np.cumsum(new) - 1]
 
 
-def _send_segments(length: int, shards: int, blocks: int):
+def _some_segments(length: int, groups: int, prints: int):
+    """Anchors and hashes of segments: one in ``prints`` of all different ones
+    in one of ``groups`` stretches of text."""
+    def some(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, draw = _Hasher(_PROBE), np.random.default_rng(TaskContext.get().partitionId())
+        for batch in slices(batches):
+            for group in _pieces(byte_strings(batch["text"]), length, _PROBE):
+                if draw.integers(groups):
+                    continue
+                bodies = [body for _, _, body in group]
+                *_, anchor, print_ = find_segments(hasher, np.frombuffer(b"".join(bodies), dtype=np.uint8),
+                                                   np.cumsum([0, *map(len, bodies)]), length)
+                own = print_ % np.uint64(prints) == 0
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x[own].view(np.int64)) for x in (anchor, print_)], names=["anchor", "print"])
+
+    return some
+
+
+def crowded_anchors(docs: DataFrame, length: int, crowd: int) -> np.ndarray:
+    """Anchors of more than about ``crowd`` different segments, in order.
+
+    Large crowds are estimated from some segments.  That decides only where
+    segments meet, never what repeats.
+    """
+    thin = max(1, crowd // 64)
+    groups = min(8, thin)
+    prints = thin // groups
+    counted = (docs.mapInArrow(_some_segments(length, groups, prints), "anchor long, print long").distinct()
+               .groupBy("anchor").count().where(F.col("count") * (groups * prints) > crowd))
+    return np.sort(counted.select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64))
+
+
+def _send_segments(length: int, shards: int, blocks: int, crowded: np.ndarray):
     """Segments to the shard of their anchor; of those that a batch holds more
     than once only the first document's, the others being repeats already."""
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +209,7 @@ def _send_segments(length: int, shards: int, blocks: int):
                 index, place, bodies = zip(*group)
                 bounds = np.cumsum([0, *map(len, bodies)])
                 text, start, runs, anchor, print_ = find_segments(
-                    hasher, np.frombuffer(b"".join(bodies), dtype=np.uint8), bounds, length)
+                    hasher, np.frombuffer(b"".join(bodies), dtype=np.uint8), bounds, length, crowded)
                 found.append((ids[np.array(index)[text]], start - bounds[text] + np.array(place)[text],
                               runs, anchor, print_))
                 held += int(bounds[-1])
@@ -335,13 +384,15 @@ def _cut(length: int, whole_characters: bool):
     return cut
 
 
-def remove_repeats(docs: DataFrame, *, length: int = 50, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, length: int = 50, whole_characters: bool = False,
+                   crowd: int = _CROWD) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, remaining`` for ``docs(doc_id, text)``.
 
     ``remaining`` holds the bytes left of each text, ``n_spans`` counts the
     maximal runs removed.  What repeats is judged on the texts as given.  A
     null text is empty, and one shorter than ``length`` bytes stays whole.
     With ``whole_characters``, a character that is removed only in part stays.
+    Anchors of more than about ``crowd`` segments are spread over all tasks.
     Ids are taken to be unique; rows without id are left out.
     """
     spark = docs.sparkSession
@@ -349,7 +400,8 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, whole_characters: bool
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(shuffle_partitions(spark), -(-size // _SHARD))
-    found = (docs.mapInArrow(_send_segments(length, parts, parts), SEGMENTS)
+    crowded = crowded_anchors(docs, length, crowd)
+    found = (docs.mapInArrow(_send_segments(length, parts, parts, crowded), SEGMENTS)
              .groupBy("shard").applyInArrow(_settle_segments(parts), FINDINGS).checkpoint())
     repeats = found.where(F.col("block") % 2 == 0).withColumn("block", F.expr("block div 2").cast("int"))
     partial = found.where(F.col("block") % 2 == 1).withColumn("block", F.expr("block div 2").cast("int"))

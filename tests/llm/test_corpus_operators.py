@@ -57,12 +57,24 @@ def test_repeated_passages_match_every_window(spark):
         gone = {i + j for i, window in enumerate(windows) if window in seen for j in range(50)}
         seen |= set(windows)
         expected[doc] = bytes(byte for i, byte in enumerate(raw) if i not in gone)
-    found = repeated_passages.remove_repeats(docs).collect()
-    assert {r.doc_id: bytes(r.remaining) for r in found} == expected
+    for crowd in (1 << 14, 3):
+        found = repeated_passages.remove_repeats(docs, crowd=crowd).collect()
+        assert {r.doc_id: bytes(r.remaining) for r in found} == expected
     kept = repeated_passages.drop_repeats(docs)
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_common_phrase_spreads_over_shards(spark):
+    draw = random.Random(8)
+    around = ["".join(draw.choices("abcdefgh", k=60)) for _ in range(1200)]
+    texts = [f"{a} a phrase that all of them hold {b}" for a, b in zip(around[::2], around[1::2])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    crowded = repeated_passages.crowded_anchors(docs, 50, 100)
+    sent = docs.mapInArrow(repeated_passages._send_segments(50, 64, 64, crowded), repeated_passages.SEGMENTS)
+    loads = sent.groupBy("shard").agg(F.sum(F.size("anchor")).alias("load")).toPandas().load
+    assert len(crowded) and loads.max() < 2 * loads.mean()
+
+
 def test_suffix_arrays_match_sorting():
     draw = random.Random(3)
     for _ in range(300):
