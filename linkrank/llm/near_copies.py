@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.documents import one_row_each
 from linkrank.llm.shingles import mixed, shingle_set
 from linkrank.llm.text import byte_strings, slices
 from linkrank.operators.components import connected_components
@@ -145,10 +146,11 @@ def near_copies(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80,
     sets have at least ``percent`` of their union in common are linked;
     ``component_id`` is the smallest id reachable over links and ``kept`` marks
     the document that has it.  A null text, or one without words, is linked
-    with nothing; a text shorter than a shingle is one shingle.  Ids are taken
-    to be unique; a row without id stands alone and is kept.
+    with nothing; a text shorter than a shingle is one shingle.  Each id has
+    one row, for its longest text; a row without id stands alone and is kept.
     """
     checkpoint_dir(docs.sparkSession)
+    docs = one_row_each(docs)
     described = (docs.select("doc_id", "text")
                  .mapInArrow(_describe(shingle_words),
                              "doc_id long, n_shingles long, print binary, keys array<long>").checkpoint())
@@ -171,6 +173,8 @@ def near_copies(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80,
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of near-copies, the first."""
+    """``docs`` with one document of each group of near-copies, the first,
+    and one row of each document."""
+    docs = one_row_each(docs)
     dropped = near_copies(docs, **options).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -34,6 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.documents import one_row_each
 from linkrank.llm.shingles import mixed
 from linkrank.llm.suffix_array import common_prefixes, suffix_array
 from linkrank.llm.text import byte_strings, slices
@@ -393,11 +394,11 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, whole_characters: bool
     null text is empty, and one shorter than ``length`` bytes stays whole.
     With ``whole_characters``, a character that is removed only in part stays.
     Anchors of more than about ``crowd`` segments are spread over all tasks.
-    Ids are taken to be unique; rows without id are left out.
+    Each id has one row, for its longest text; rows without id are left out.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    docs = one_row_each(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(shuffle_partitions(spark), -(-size // _SHARD))
     crowded = crowded_anchors(docs, length, crowd)
@@ -418,7 +419,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, whole_characters: bool
 
 def drop_repeats(docs: DataFrame, *, length: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; all other columns
-    stay, and so do documents of which nothing is left, with an empty text."""
+    stay, and so do documents of which nothing is left, with an empty text.
+    Of rows with the same id one stays."""
+    docs = one_row_each(docs)
     cut = (remove_repeats(docs, length=length, whole_characters=True)
            .select("doc_id", F.col("remaining").cast("string").alias("__text")))
     text = F.when(F.col("text").isNotNull(), F.coalesce("__text", "text")).alias("text")

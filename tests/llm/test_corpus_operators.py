@@ -64,6 +64,17 @@ def test_repeated_passages_match_every_window(spark):
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_rows_that_occur_twice_count_once(spark):
+    docs, texts = corpus(spark)
+    twice = docs.union(docs.where("doc_id % 2 = 0")).union(docs.where("doc_id = 9").withColumn("text", F.lit("a")))
+    for operator in (near_copies.near_copies, near_copies.drop_near_copies,
+                     repeated_passages.remove_repeats, repeated_passages.drop_repeats):
+        once, found = (sorted(map(repr, operator(rows).collect())) for rows in (docs, twice))
+        assert found == once
+    nameless = docs.limit(3).withColumn("doc_id", F.lit(None).cast("long"))
+    assert near_copies.near_copies(twice.union(nameless)).count() == len(texts) + 3
+
+
 def test_common_phrase_spreads_over_shards(spark):
     draw = random.Random(8)
     around = ["".join(draw.choices("abcdefgh", k=60)) for _ in range(1200)]
