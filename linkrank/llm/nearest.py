@@ -58,18 +58,24 @@ class Forest:
             found.append(node - self.width + tree * self.width)
         return np.column_stack(found)
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves in order of the shared priority queue."""
+    def visits(self, query: np.ndarray, most: int, held: np.ndarray | None = None,
+               least: int = 0) -> list[int]:
+        """The first ``most`` leaves in order of the shared priority queue, and
+        more until those of one tree have ``least`` rows; ``held`` counts each
+        leaf's.  Other trees have the same rows again."""
         margins = self.planes @ np.append(query, 0.0) - self.offsets
         queue = [(0.0, tree, 1) for tree in range(len(self.planes))]
         found: list[int] = []
-        while queue and len(found) < most:
+        met = [0] * len(self.planes)
+        while queue and (len(found) < most or max(met) < least):
             cost, tree, node = heapq.heappop(queue)
             while node < self.width:
                 margin = float(margins[tree, node])
                 heapq.heappush(queue, (cost + margin * margin, tree, 2 * node + (margin <= 0)))
                 node = 2 * node + (margin > 0)
             found.append(node - self.width + tree * self.width)
+            if held is not None:
+                met[tree] += held[found[-1]]
         return found
 
 
@@ -183,7 +189,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, id_column: str =
     row where ``is_query`` holds, by inner product, ties to the smaller id.
 
     The forest is grown on at most ``sample_rows`` vectors and every row is
-    indexed by it; ``measured`` queries set how many leaves are visited.  Leaves
+    indexed by it; ``measured`` queries set how many leaves are visited, and a
+    query that meets fewer than ``count`` other rows there visits more.  Leaves
     are cut into blocks of about ``block_rows`` rows and queries, so equal
     vectors in any number never meet in one task.  Rows without id, and vectors
     that are null, zero, not finite or of another size than most, take no part.
@@ -214,7 +221,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, id_column: str =
     def plan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                leaves = [forest.visits(query, visits) for query in _matrix(batch["vector"])]
+                leaves = [forest.visits(query, visits, sizes, count + 1) for query in _matrix(batch["vector"])]
                 yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -225,10 +232,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, id_column: str =
                                              held["id"].to_numpy(), count)))
 
     element = rows.schema["vector"].dataType.simpleString()
-    dealt = {}
-    for side, found in (("held", rows.mapInArrow(place, f"id long, vector {element}, leaves array<long>")),
-                        ("asked", queries.mapInArrow(plan, f"id long, vector {element}, leaves array<long>"))):
-        dealt[side] = found.checkpoint()
+    placed = f"id long, vector {element}, leaves array<long>"
+    dealt = {"held": rows.mapInArrow(place, placed).checkpoint()}
+    sizes = np.zeros(forest.offsets.size, dtype=np.int64)
+    for leaf, held in dealt["held"].select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect():
+        sizes[leaf] = held
+    dealt["asked"] = queries.mapInArrow(plan, placed).checkpoint()
     blocks = None  # of either side for each leaf: a row for each leaf at most
     for side, found in dealt.items():
         counted = (found.select(F.explode("leaves").alias("leaf")).groupBy("leaf")

@@ -142,3 +142,14 @@ def test_neighbours_are_found_and_ranked(spark):
         assert np.allclose(rows.score, scores[rows.vec_id]) and len(rows) == 20
         assert sorted(zip(-rows.score, rows.vec_id)) == list(zip(-rows.score, rows.vec_id))
     assert np.mean(hits) >= 0.9
+
+
+def test_every_query_finds_enough_neighbours_among_equal_vectors(spark):
+    draw = np.random.default_rng(6)
+    vectors = np.tile(draw.normal(size=6), (1500, 1))
+    vectors[:600] = draw.normal(size=(600, 6))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, F.col("vec_id") % 3 == 0, leaf_rows=40, recall=0.01)
+    found = found.groupBy("query_id").count().toPandas()
+    assert len(found) == 500 and (found["count"] == 20).all()
