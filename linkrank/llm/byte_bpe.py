@@ -73,28 +73,10 @@ class RankQueue:
         return rank, bucket[0]
 
 
-def merge_word(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of a short piece, found by looking through all its pairs."""
-    none = 1 << 32
-    parts = [piece[i:i + 1] for i in range(len(piece))]
-    waiting = [ranks.get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
-    while waiting and (lowest := min(waiting)) != none:
-        at = waiting.index(lowest)
-        parts[at] += parts.pop(at + 1)
-        del waiting[at]
-        if at < len(waiting):
-            waiting[at] = ranks.get(parts[at] + parts[at + 1], none)
-        if at:
-            waiting[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
-    return [ranks[part] for part in parts]
-
-
-def merge_piece(piece: bytes, ranks: dict[bytes, int], short: int = 32) -> list[int]:
-    """Token ids of one piece; up to ``short`` bytes need no queue."""
+def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one piece."""
     if (whole := ranks.get(piece)) is not None:
         return [whole]
-    if len(piece) <= short:
-        return merge_word(piece, ranks)
     size, rank_of = len(piece), ranks.get
     after, before = list(range(1, size + 2)), list(range(-1, size))
     #: Rank of each token together with its right neighbour.

@@ -36,6 +36,22 @@ def test_spliced_chunks_count_like_the_whole():
         assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False)), text
 
 
+def merge_word(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of a piece, found by looking through all its pairs."""
+    none = 1 << 32
+    parts = [piece[i:i + 1] for i in range(len(piece))]
+    waiting = [ranks.get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+    while waiting and (lowest := min(waiting)) != none:
+        at = waiting.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del waiting[at]
+        if at < len(waiting):
+            waiting[at] = ranks.get(parts[at] + parts[at + 1], none)
+        if at:
+            waiting[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+    return [ranks[part] for part in parts]
+
+
 def test_bpe_matches_tiktoken_and_decodes():
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_bpe.parse_ranks(open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb").read())
@@ -47,8 +63,20 @@ def test_bpe_matches_tiktoken_and_decodes():
         assert codec.decode(codec.encode(text)) == text.encode()
         for piece in text.split():
             if piece.encode() not in ranks:
-                assert byte_bpe.merge_piece(piece.encode(), ranks, short=0) == byte_bpe.merge_word(
-                    piece.encode(), ranks)
+                assert byte_bpe.merge_piece(piece.encode(), ranks) == merge_word(piece.encode(), ranks)
+
+
+def test_short_pieces_go_through_the_rank_queue(monkeypatch):
+    pushed = []
+
+    class Watched(byte_bpe.RankQueue):
+        def push(self, rank, position):
+            pushed.append((rank, position))
+            super().push(rank, position)
+
+    monkeypatch.setattr(byte_bpe, "RankQueue", Watched)
+    assert byte_bpe.merge_piece(b"abc", {b"a": 0, b"b": 1, b"c": 2, b"bc": 3}) == [0, 3]
+    assert pushed == [(3, 1)]
 
 
 def test_tokens_of_null_empty_and_repeated_rows(spark):
