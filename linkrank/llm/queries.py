@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import (byte_bpe, cotraining, hilbert_shards, language_id, near_copies,
-                          nearest, repeated_passages, source_mix, token_counts)
+                          nearest, packing, repeated_passages, source_mix, token_counts)
 from linkrank.llm import quality_rules as rules
 from linkrank.llm.text import word_count
 from linkrank.sources.tables import read_table
@@ -92,3 +92,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from four fifths of them."""
     found = language_id.identify_documents(_documents(spark, tables_dir))
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2048 tokens."""
+    pieces = (packing.cut_documents(_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+              .select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
+    return packing.place_pieces(pieces, ["doc_id", "piece", "ids_crc32"])
