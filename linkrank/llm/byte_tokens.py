@@ -17,8 +17,9 @@ import numpy as np
 PIECES = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
           r"|\s++$|\s+(?!\S)|\s")
 _PART = 1 << 20
-#: White space after anything else always starts a piece.
-_CUT = re.compile(r"(?<=\S)(?=\s)")
+#: White space after anything else always starts a piece.  Python also counts the
+#: control characters U+001C to U+001F as white space, the patterns do not.
+_CUT = re.compile(r"(?<=\S)(?=[^\S\x1c-\x1f])")
 
 
 def byte_alphabet() -> dict[str, int]:

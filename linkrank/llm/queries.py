@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import (byte_bpe, cotraining, hilbert_shards, language_id, near_copies,
-                          nearest, packing, repeated_passages, source_mix, token_counts)
+                          nearest, packing, repeated_passages, source_mix, token_alignment, token_counts)
 from linkrank.llm import quality_rules as rules
 from linkrank.llm.text import word_count
 from linkrank.sources.tables import read_table
@@ -99,3 +99,11 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = (packing.cut_documents(_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
               .select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
     return packing.place_pieces(pieces, ["doc_id", "piece", "ids_crc32"])
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how common
+    the overlapping pairs are in all documents."""
+    aligned = token_alignment.align_documents(_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"),
+                                              tokenizer_file("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkrank.llm import byte_bpe, cotraining, language_id, quality_rules, token_counts
 from linkrank.llm.queries import tokenizer_file
 
-PARTS = ["a", "b", "hello", " ", "  ", "\n", "\t", "\r\n", "<|endoftext|>", "<|endof", "text|>", "é", "漢字",
+PARTS = ["a", "b", "hello", " ", "  ", "\n", "\t", "\r\n", ";\r", "<|endoftext|>", "<|endof", "text|>", "é", "漢字",
          "😀", "'s", "123", "!!", "\x1c", "\x85", "　", "aaaaaaa", "ab" * 30, "."]
 
 
