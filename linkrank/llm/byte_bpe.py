@@ -8,15 +8,19 @@ work therefore grows with a piece's length, not with its square, which matters
 for pieces of many thousand bytes such as base64 or text without spaces.
 Pairs that an earlier merge has changed stay in their bucket and are skipped.
 
+Many pieces share one queue: they are laid end to end in linked lists that never
+cross from one to the next, and all pairs of a rank are merged by array operations.
+
 Token ids are kept packed as little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,97 +43,143 @@ def parse_ranks(table: bytes) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions waiting by rank; gives the lowest rank, then the leftmost.
+    """Positions waiting by rank; gives all those of the lowest rank.
 
     Bit ``r % 256`` of ``words[r // 256]`` is set while rank ``r`` has a
     bucket, and bit ``w`` of ``summary`` while ``words[w]`` is not zero.
     """
 
     def __init__(self):
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self.words: dict[int, int] = {}
         self.summary = 0
 
-    def push(self, rank: int, position: int) -> None:
+    def push(self, rank: int, positions: np.ndarray) -> None:
         if rank in self.buckets:
-            heappush(self.buckets[rank], position)
+            self.buckets[rank].append(positions)
             return
-        self.buckets[rank] = [position]
+        self.buckets[rank] = [positions]
         word = rank >> 8
         self.words[word] = self.words.get(word, 0) | 1 << (rank & 255)
         self.summary |= 1 << word
 
-    def pop(self) -> tuple[int, int]:
+    def push_all(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Positions with a rank each; those without one (-1) don't wait."""
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        first = np.flatnonzero(np.r_[True, ranks[1:] != ranks[:-1]][:len(ranks)])
+        for rank, start, end in zip(ranks[first].tolist(), first.tolist(), [*first[1:].tolist(), len(ranks)]):
+            if rank >= 0:
+                self.push(rank, positions[start:end])
+
+    def pop(self) -> tuple[int, np.ndarray]:
         word = (self.summary & -self.summary).bit_length() - 1
         bits = self.words[word]
         rank = (word << 8) + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
         self.words[word] = bits = bits & (bits - 1)
         if not bits:
             self.summary &= self.summary - 1
-        return rank, bucket[0]
-
-
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece."""
-    if (whole := ranks.get(piece)) is not None:
-        return [whole]
-    size, rank_of = len(piece), ranks.get
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    #: Rank of each token together with its right neighbour.
-    waiting = [rank_of(piece[i:i + 2]) for i in range(size - 1)] + [None]
-    queue = RankQueue()
-    push, pop = queue.push, queue.pop
-    for position, rank in enumerate(waiting):
-        if rank is not None:
-            push(rank, position)
-    while queue.summary:
-        rank, left = pop()
-        if waiting[left] != rank:
-            continue
-        gone = after[left]
-        waiting[gone] = None
-        after[left] = right = after[gone]
-        before[right] = left
-        waiting[left] = new = rank_of(piece[left:after[right]]) if right < size else None
-        if new is not None:
-            push(new, left)
-        if left:
-            neighbour = before[left]
-            waiting[neighbour] = new = rank_of(piece[neighbour:right])
-            if new is not None:
-                push(new, neighbour)
-    tokens, position = [], 0
-    while position < size:
-        tokens.append(ranks[piece[position:after[position]]])
-        position = after[position]
-    return tokens
+        bucket = self.buckets.pop(rank)
+        return rank, bucket[0] if len(bucket) == 1 else np.concatenate(bucket)
+
+
+class Merger:
+    """Merges the bytes of pieces by a table of ranks, many pieces at a time."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = [(left, right, rank) for token, rank in ranks.items() for cut in range(1, len(token))
+                 if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None]
+        left, right, rank = np.array(pairs, dtype=np.int64).reshape(-1, 3).T
+        order = np.argsort(left << 32 | right)
+        self._keys, self._merged = (left << 32 | right)[order], rank[order]
+        self._byte = np.array([ranks.get(bytes([i]), -1) for i in range(256)])
+        #: Ranks whose token can go on to merge at a lower rank.
+        self._restless = np.zeros(max(ranks.values(), default=0) + 1, dtype=bool)
+        self._restless[left[rank < left]] = self._restless[right[rank < right]] = True
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of tokens joined, or -1."""
+        if not len(self._keys):
+            return np.full(len(left), -1)
+        keys = left << 32 | right
+        place = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return np.where((self._keys[place] == keys) & (right >= 0), self._merged[place], -1)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each piece."""
+        raw = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        size, lengths = len(raw), np.array([len(piece) for piece in pieces], dtype=np.int64)
+        owner, ends = np.repeat(np.arange(len(pieces)), lengths), np.cumsum(lengths)
+        # One place more than there are bytes stands for the outside of every piece.
+        token = np.append(self._byte[raw], -1)
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        after[ends[lengths > 0] - 1] = before[(ends - lengths)[lengths > 0]] = size
+        #: Rank of each token together with its right neighbour.
+        waiting = np.append(self._ranks(token[:-1], token[after[:-1]]), -1)
+        queue = RankQueue()
+        queue.push_all(waiting[:-1], np.arange(size))
+        while queue.summary:
+            rank, at = queue.pop()
+            at = np.unique(at[waiting[at] == rank])
+            if not len(at):
+                continue
+            if self._restless[rank]:  # a lower rank may come up: only the leftmost of each piece
+                first = np.r_[True, owner[at[1:]] != owner[at[:-1]]]
+                if not first.all():
+                    queue.push(rank, at[~first])
+                    at = at[first]
+            else:  # of pairs that overlap in a row, every other one
+                number = np.arange(len(at))
+                alone = np.r_[True, after[at[:-1]] != at[1:]]
+                at = at[(number - np.maximum.accumulate(np.where(alone, number, 0))) % 2 == 0]
+            gone = after[at]
+            right = after[gone]
+            waiting[gone], token[gone] = -1, -1
+            token[at], after[at], before[right] = rank, right, at
+            left = before[at]
+            changed = np.concatenate([at, left[left < size]])
+            waiting[changed] = self._ranks(token[changed], token[after[changed]])
+            queue.push_all(waiting[changed], changed)
+        kept = token[:-1] >= 0
+        packed, cuts = token[:-1][kept].astype("<u4").tobytes(), np.r_[0, np.cumsum(kept)][np.r_[0, ends]] * 4
+        return [packed[start:end] for start, end in zip(cuts.tolist(), cuts[1:].tolist())]
 
 
 class Codec:
-    """Encodes and decodes whole texts; pieces met before are remembered."""
+    """Encodes and decodes whole texts.
+
+    White space after anything else must start a piece of ``pattern``.  A text is
+    looked up word by word, and words not met before are merged together; at most
+    ``remembered`` of them and those of one call are kept.
+    """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
-                 remembered: int = 1 << 17):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 1 << 18):
         import regex
 
         # White space as Unicode defines it, without the control characters
         # U+001C to U+001F that Python counts as well.
         pattern = pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
         self._pieces = regex.compile(pattern).findall
+        self._words = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+").findall
+        self._ranks, self._merger, self._remembered = ranks, Merger(ranks), remembered
         self._tokens = {rank: token for token, rank in ranks.items()}
-
-        @lru_cache(maxsize=remembered)
-        def packed(piece: str) -> bytes:
-            return np.array(merge_piece(piece.encode(), ranks), dtype="<u4").tobytes()
-
-        self._packed = packed
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._packed, self._pieces(text)))
+        self._known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        cut = [[piece.encode() for piece in self._pieces(word)] for word in words]
+        pieces = list(dict.fromkeys(chain.from_iterable(cut)))
+        packed = {piece: self._ranks[piece].to_bytes(4, "little") for piece in pieces if piece in self._ranks}
+        others = [piece for piece in pieces if piece not in packed]
+        packed.update(zip(others, self._merger.merge(others)))
+        self._known.update((word, b"".join([packed[piece] for piece in of_word])) for word, of_word in zip(words, cut))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed token ids of each text."""
+        if len(self._known) > self._remembered:
+            self._known.clear()
+        cut = [self._words(text) for text in texts]
+        self._learn([word for word in dict.fromkeys(chain.from_iterable(cut)) if word not in self._known])
+        return [b"".join(map(self._known.__getitem__, words)) for words in cut]
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
@@ -145,10 +195,9 @@ def encode(text: Column, table: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Packed token ids of each whole text; none for a null or empty text."""
     @arrow_udf(BinaryType())
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = codec(table, pattern).encode
+        encode_texts = codec(table, pattern).encode
         for batch in slices(batches):
-            yield pa.array([encode_text(raw.decode("utf-8", "replace"))
-                            for raw in byte_strings(batch)], pa.binary())
+            yield pa.array(encode_texts([raw.decode("utf-8", "replace") for raw in byte_strings(batch)]), pa.binary())
 
     return apply(text)
 
@@ -171,7 +220,7 @@ def encode_and_decode(text: Column, table: bytes, pattern: str = SPLIT_PATTERN)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(table, pattern)
         for batch in slices(batches):
-            packed = [own.encode(raw.decode("utf-8", "replace")) for raw in byte_strings(batch)]
+            packed = own.encode([raw.decode("utf-8", "replace") for raw in byte_strings(batch)])
             yield pa.StructArray.from_arrays(
                 [pa.array(packed, pa.binary()), pa.array(map(own.decode, packed), pa.binary())],
                 names=["token_ids", "decoded"])

@@ -57,26 +57,39 @@ def test_bpe_matches_tiktoken_and_decodes():
     ranks = byte_bpe.parse_ranks(open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb").read())
     codec = byte_bpe.Codec(ranks)
     expected = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for text in [*odd_texts(500), "ab" * 3000, "漢" * 500]:
+    texts = [*odd_texts(500), "ab" * 3000, "漢" * 500, "a" * 999]
+    for text, packed in zip(texts, codec.encode(texts)):
         ids = expected.encode_ordinary(text)
-        assert codec.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
-        assert codec.decode(codec.encode(text)) == text.encode()
-        for piece in text.split():
-            if piece.encode() not in ranks:
-                assert byte_bpe.merge_piece(piece.encode(), ranks) == merge_word(piece.encode(), ranks)
+        assert packed == struct.pack(f"<{len(ids)}I", *ids)
+        assert codec.decode(packed) == text.encode()
+    pieces = [piece.encode() for text in texts[:-3] for piece in text.split()]
+    for piece, packed in zip(pieces, byte_bpe.Merger(ranks).merge(pieces)):
+        assert np.frombuffer(packed, "<u4").tolist() == merge_word(piece, ranks)
+
+
+def test_any_table_of_ranks_merges_in_order():
+    """Tables in which a merge can make a pair of lower rank possible."""
+    draw = random.Random(8)
+    for _ in range(300):
+        tokens = {bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(draw.randint(0, 12))}
+        ranks = {token: i for i, token in enumerate([b"a", b"b", *draw.sample(sorted(tokens), len(tokens))])}
+        pieces = [bytes(draw.choices(b"ab", k=draw.randint(0, 25))) for _ in range(20)]
+        for piece, packed in zip(pieces, byte_bpe.Merger(ranks).merge(pieces)):
+            assert np.frombuffer(packed, "<u4").tolist() == merge_word(piece, ranks), (ranks, piece)
 
 
 def test_short_pieces_go_through_the_rank_queue(monkeypatch):
     pushed = []
 
     class Watched(byte_bpe.RankQueue):
-        def push(self, rank, position):
-            pushed.append((rank, position))
-            super().push(rank, position)
+        def push(self, rank, positions):
+            pushed.append((rank, positions.tolist()))
+            super().push(rank, positions)
 
     monkeypatch.setattr(byte_bpe, "RankQueue", Watched)
-    assert byte_bpe.merge_piece(b"abc", {b"a": 0, b"b": 1, b"c": 2, b"bc": 3}) == [0, 3]
-    assert pushed == [(3, 1)]
+    packed, = byte_bpe.Merger({b"a": 0, b"b": 1, b"c": 2, b"bc": 3}).merge([b"abc"])
+    assert np.frombuffer(packed, "<u4").tolist() == [0, 3]
+    assert pushed == [(3, [1])]
 
 
 def test_tokens_of_null_empty_and_repeated_rows(spark):
