@@ -7,11 +7,18 @@ side serve ``bands ** 2`` tables: similar documents agree on some table with
 near certainty, for the square root of the hashing.
 
 The first document of a table bucket is its leader.  Every document goes to
-the leaders it met, and there all documents are compared on their full sets,
-so that each pair that shares a bucket is decided exactly.  Comparisons are
-matrix products inside a task; only which documents hang together comes out.
-A leader with many followers is cut into blocks, and every two blocks meet in
-a task of their own, so no task holds a whole group and no pairs are written.
+the leaders it met, and there documents are compared on their full sets.
+Comparisons are matrix products inside a task; only which documents hang
+together comes out.  A leader with many followers is cut into blocks, so no task
+holds a whole group and no pairs are written:
+
+1. Within each block, all documents and the leader are compared.  Most then hang
+   on the leader, if only through others of their block.
+2. Those that don't, *loose* ones, are compared with each other and with all
+   documents of the group.  Two that both hang on the leader need no comparison,
+   for it could not change which documents belong together.
+
+So a large group of real copies costs work in proportion to its size.
 """
 
 from __future__ import annotations
@@ -83,18 +90,45 @@ def _followers(kinds: DataFrame) -> DataFrame:
     return tables.join(leaders, "table").select("leader", "doc_id").distinct()
 
 
-def _groups(followers: DataFrame, kinds: DataFrame, rows: int, shingles: int) -> DataFrame:
-    """``followers`` dealt to tasks: ``(leader, first, second)`` names two
-    blocks of a leader's documents that meet, and ``block`` the row's own."""
-    sized = followers.join(kinds.select("doc_id", "n_shingles"), "doc_id").checkpoint()
-    blocks = (sized.groupBy("leader")
-              .agg(F.greatest(F.ceil(F.count("*") / rows),
-                              F.ceil(F.sum("n_shingles") / shingles)).cast("int").alias("blocks")))
-    dealt = (sized.join(blocks, "leader")
-             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return dealt.select("doc_id", "leader", F.least("block", "other").alias("first"),
-                        F.greatest("block", "other").alias("second"))
+def _block_count(rows: int, shingles: int):
+    """Into how many blocks an aggregate's documents go."""
+    return F.greatest(F.ceil(F.count("*") / rows), F.ceil(F.sum("n_shingles") / shingles)).cast("int")
+
+
+def _own_block(blocks: str):
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+
+def first_meetings(sized: DataFrame, rows: int, shingles: int) -> DataFrame:
+    """``leader, first, second, doc_id, blocks`` for ``sized(leader, doc_id,
+    n_shingles)``: each document in a block of its group, the leader in all."""
+    blocks = sized.groupBy("leader").agg(_block_count(rows, shingles).alias("blocks"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return (sized.join(blocks, "leader")
+            .withColumn("first", F.explode(F.when(F.col("doc_id") == F.col("leader"), every)
+                                           .otherwise(F.array(_own_block("blocks")))))
+            .select("leader", "first", F.lit(-1).alias("second"), "doc_id", "blocks"))
+
+
+def loose_meetings(sized: DataFrame, hanging: DataFrame, rows: int, shingles: int) -> DataFrame:
+    """``leader, first, second, doc_id`` by which loose documents meet all others.
+
+    ``hanging(leader, doc_id)`` are the followers known to belong to their leader.
+    Loose documents have blocks of their own; each of these meets every block.
+    """
+    told = (sized.join(hanging.withColumn("hangs", F.lit(1)), ["leader", "doc_id"], "left")
+            .withColumn("hangs", F.when(F.col("doc_id") == F.col("leader"), 1).otherwise(F.coalesce("hangs", F.lit(0)))))
+    counted = told.groupBy("leader", "hangs").agg(_block_count(rows, shingles).alias("blocks"))
+    blocks = (counted.groupBy("leader").agg(F.max(F.when(F.col("hangs") == 0, F.col("blocks"))).alias("loose"),
+                                            F.max(F.when(F.col("hangs") == 1, F.col("blocks"))).alias("held"))
+              .where(F.col("loose").isNotNull()))
+    placed = (told.join(blocks, "leader")
+              .withColumn("own", F.when(F.col("hangs") == 1, F.col("loose") + _own_block("held"))
+                          .otherwise(_own_block("loose"))))
+    others = F.sequence(F.lit(0), F.col("loose") + F.when(F.col("hangs") == 1, 0).otherwise(F.col("held")) - 1)
+    return (placed.withColumn("other", F.explode(others))
+            .select("leader", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+                    "doc_id"))
 
 
 def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -103,24 +137,26 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     Two sets link when ``100 * |both| >= percent * |either|``.
     """
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = times[element] > 1
-    owner = owner[common]
-    element = np.unique(element[common], return_inverse=True)[1]
-    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    element = np.concatenate(sets)
     order = np.argsort(element, kind="stable")
-    owner, element, width = owner[order], element[order], max(256, (1 << 22) // len(sets))
+    element, owner = element[order], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    new = np.r_[True, element[1:] != element[:-1]][:len(element)]
+    common = ~(new & np.r_[new[1:], True])  # elements of one set only can't be shared
+    owner, element = owner[common], np.cumsum(new[common], dtype=np.int32) - 1
+    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    width = max(256, (1 << 21) // len(sets))
     for start in range(0, int(element[-1]) + 1 if len(element) else 0, width):
         low, high = np.searchsorted(element, [start, start + width])
         part = np.zeros((len(sets), width), dtype=np.float32)
         part[owner[low:high], element[low:high] - start] = 1
         both += part @ part.T
-    links = 100 * both >= percent * (sizes[:, None] + sizes - both.astype(np.float64))
+    links = np.empty(both.shape, dtype=bool)
+    for i, row in enumerate(both):
+        links[i] = 100 * row.astype(np.int64) >= percent * (sizes[i] + sizes - row.astype(np.int64))
     np.fill_diagonal(links, True)
     roots = np.arange(len(sets))
     while True:
-        nearest = np.where(links, roots, len(sets)).min(axis=1)
+        nearest = np.array([roots[row].min() for row in links])
         nearest = nearest[nearest]
         if (nearest == roots).all():
             return roots
@@ -130,16 +166,18 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _compare(shingle_words: int, percent: int):
     def compare(group: pa.Table) -> pa.Table:
         ids = group["doc_id"].to_numpy()
-        texts = byte_strings(group["text"].combine_chunks())
-        roots = linked_roots([shingle_set(raw.lower(), shingle_words) for raw in texts], percent)
+        sets = [shingle_set((text.as_py() or "").encode().lower(), shingle_words) for text in group["text"]]
+        order = np.argsort(ids)  # a leader has the smallest id, so it is the root of what hangs on it
+        roots = linked_roots([sets[i] for i in order], percent)
         moved = roots != np.arange(len(roots))
-        return pa.table({"doc_id": ids[moved], "root": ids[roots[moved]]})
+        return pa.table({"leader": np.full(moved.sum(), group["leader"][0].as_py()),
+                         "doc_id": ids[order][moved], "root": ids[order][roots[moved]]})
 
     return compare
 
 
 def near_copies(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80,
-                block_rows: int = 1000, block_shingles: int = 1 << 20) -> DataFrame:
+                block_rows: int = 1000, block_shingles: int = 1 << 19) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for ``docs(doc_id, text)``.
 
     Texts are compared without regard to the case of A to Z.  Documents whose
@@ -157,9 +195,21 @@ def near_copies(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80,
     named = described.where(F.col("doc_id").isNotNull() & F.col("print").isNotNull())
     firsts = named.groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))
     kinds = named.join(firsts.select(F.col("first").alias("doc_id")), "doc_id")
-    dealt = _groups(_followers(kinds), kinds, block_rows, block_shingles)
-    links = (dealt.join(docs.select("doc_id", "text"), "doc_id").groupBy("leader", "first", "second")
-             .applyInArrow(_compare(shingle_words, percent), "doc_id long, root long"))
+    followers = _followers(kinds).join(kinds.select("doc_id", "n_shingles"), "doc_id").checkpoint()
+    texts, key = docs.select("doc_id", "text"), ["leader", "first", "second"]
+
+    def compared(meetings: DataFrame) -> DataFrame:
+        return (meetings.join(texts, "doc_id").groupBy(*key)
+                .applyInArrow(_compare(shingle_words, percent), "leader long, doc_id long, root long").checkpoint())
+
+    meetings = first_meetings(followers, block_rows, block_shingles)
+    links = compared(meetings.drop("blocks"))
+    # A group of one block is done.
+    large = followers.join(meetings.where(F.col("blocks") > 1).select("leader").distinct(), "leader", "left_semi")
+    loose = loose_meetings(large, links.where(F.col("root") == F.col("leader")).select("leader", "doc_id").distinct(),
+                           block_rows, block_shingles).checkpoint()
+    if not loose.isEmpty():
+        links = links.union(compared(loose))
     merged = connected_components(links, "doc_id", "root")
     owners = (firsts.join(merged, F.col("first") == F.col("vertex"), "left")
               .select("print", F.col("n_shingles").alias("size"),

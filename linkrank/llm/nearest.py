@@ -205,7 +205,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, id_column: str =
     facts = rows.agg(F.count("*").alias("rows"), F.max(F.aggregate(
         "vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)).alias("square"))
     facts = facts.first()
-    if not facts["rows"]:
+    if not facts["rows"] or rows.where("is_query").isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = _matrix(rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()["vector"])
     depth = int(np.ceil(np.log2(max(1, min(facts["rows"] / leaf_rows, len(sample) / 16)))))

@@ -1,8 +1,8 @@
 """Hashes of words and word shingles for whole batches of texts at once.
 
-A word's hash is a polynomial in its bytes with an odd base, modulo 2**64, and
-is mixed afterwards so that every bit counts.  Equal words always agree; two
-different ones agree with a chance of about one in 2**64.
+A word's hash is a sum over its bytes, each scrambled together with its place in
+the word, and is mixed afterwards so that every bit counts.  Equal words always
+agree; two different ones agree with a chance of about one in 2**64.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from __future__ import annotations
 import numpy as np
 
 _SEED = np.random.default_rng(20_160_305)
-_BYTE = _SEED.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = _SEED.integers(1, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PIECE = 1 << 21
 
@@ -33,9 +31,7 @@ def _piece_words(data: np.ndarray) -> np.ndarray:
         return np.empty(0, dtype=np.uint64)
     lengths = np.diff(np.r_[starts, len(data)])
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    powers = np.full(int(lengths.max()), _BASE)
-    powers[0] = 1
-    terms = _BYTE[data[starts[0]:]] * np.multiply.accumulate(powers)[place]
+    terms = mixed((place << 8 | data[starts[0]:]).astype(np.uint64) + np.uint64(1))
     terms[~inside[starts[0]:]] = 0
     return mixed(np.add.reduceat(terms, starts - starts[0]))
 

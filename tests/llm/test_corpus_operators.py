@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from linkrank.llm import hilbert_shards, near_copies, nearest, repeated_passages, source_mix
+from linkrank.llm import hilbert_shards, near_copies, nearest, repeated_passages, shingles, source_mix
 from linkrank.llm.suffix_array import common_prefixes, suffix_array
 from linkrank.llm.text import word_count
 
@@ -48,6 +48,28 @@ def test_near_copies_match_all_pairs(spark):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_comparisons_grow_with_a_group(spark):
+    """Made-up groups in which all but five documents hang on the leader."""
+    meetings = []
+    for size in (200, 400, 800):
+        group = spark.range(size).selectExpr("0L as leader", "id as doc_id", "10L as n_shingles")
+        first = near_copies.first_meetings(group, 20, 1000).drop("blocks")
+        loose = near_copies.loose_meetings(group, group.where("doc_id > 5").drop("n_shingles"), 20, 1000)
+        met = first.union(loose).groupBy("leader", "first", "second").count()
+        meetings.append(met.count())
+        assert met.agg(F.max("count")).first()[0] < 100
+    assert meetings[2] < 4.5 * meetings[0]
+
+
+def test_words_of_two_letters_differ():
+    """Sequences on which sums of powers modulo 2**64 agree."""
+    word = b"a"
+    for _ in range(10):
+        word += word.translate(bytes.maketrans(b"ab", b"ba"))
+    other = word.translate(bytes.maketrans(b"ab", b"ba"))
+    assert len(set(shingles.word_hashes(word + b" " + other).tolist())) == 2
+
+
 def test_repeated_passages_match_every_window(spark):
     docs, texts = corpus(spark)
     seen, expected = set(), {}
@@ -150,6 +172,7 @@ def test_every_query_finds_enough_neighbours_among_equal_vectors(spark):
     vectors[:600] = draw.normal(size=(600, 6))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
                                   "vec_id long, embedding array<double>")
+    assert nearest.nearest_neighbours(table, F.col("vec_id") < 0).count() == 0
     found = nearest.nearest_neighbours(table, F.col("vec_id") % 3 == 0, leaf_rows=40, recall=0.01)
     found = found.groupBy("query_id").count().toPandas()
     assert len(found) == 500 and (found["count"] == 20).all()
