@@ -2,16 +2,16 @@
 
 One classifier sees only the text (how often each pair of bytes occurs), the
 other only what is known about the page (language, source, length, layout).
-Few documents are labelled, so over some rounds each classifier labels the
-unlabelled documents it is surest of and hands them to the other one to learn
-from.  On labelled documents kept aside, both are calibrated and weighed, and
-the joint score is given to every document.
+Few documents are labelled, so over some rounds each classifier scores all
+unlabelled documents and hands those it is surest of to the other one to learn
+from; only these reach the driver.  On labelled documents kept aside, both are
+calibrated and weighed, and the joint score is given to every document.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from linkrank.llm.text import byte_strings
+from linkrank.session import checkpoint_dir
 
 TEXT_SIZE = 512
 _PAIR = np.random.default_rng(11).integers(0, TEXT_SIZE, 1 << 16)
@@ -101,66 +102,100 @@ class Judge:
         return 1 / (1 + np.exp(-np.clip([*odds, both], -30, 30)))
 
 
+#: What a view hands over: rows as the other view sees them, and their labels.
+Handed = tuple[np.ndarray, np.ndarray]
+Betas = tuple[np.ndarray, np.ndarray]
+
+
 def co_train(labelled: tuple[np.ndarray, np.ndarray], good: np.ndarray,
-             unlabelled: tuple[np.ndarray, np.ndarray], *, rounds: int = 5,
-             share: float = 0.05, lost: float = 0.002) -> Judge | None:
-    """A judge from labelled and unlabelled rows, given once for each view.
-
-    In each round a view hands the other its surest ``share`` of the unlabelled
-    rows, good and bad in the proportion of the labels.  Every fourth labelled
-    row is kept aside to calibrate, and to set a threshold below which only
-    ``lost`` of the good ones fall.  Without both classes there is no judge.
+             surest: Callable[[Betas, float, float], tuple[Handed, Handed]], *, rounds: int = 5,
+             lost: float = 0.002) -> Judge | None:
+    """A judge from labelled rows, given once for each view, and unlabelled ones.
+
+    ``surest(betas, part, good_share)`` gives what each view hands the other in a
+    round; ``part`` grows to 1, and ``good_share`` is the proportion of the labels.
+    Every fourth labelled row is kept aside to calibrate, and to set a threshold
+    below which only ``lost`` of the good ones fall.  Without both classes there is
+    no judge.
     """
     aside = np.arange(len(good)) % 4 == 3
     if len(set(good[aside])) < 2 or len(set(good[~aside])) < 2:
         return None
     learned = [view[~aside] for view in labelled]
-    most = int(share * len(unlabelled[0]))
-    n_good = round(most * good.mean())
-    given: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, int), np.empty(0, bool))] * 2
-    betas: list[np.ndarray] = []
-    for turn in range(rounds + 1):
-        betas = [fit_logistic(np.concatenate([rows, pool[chosen]]), np.r_[good[~aside], marks])
-                 for rows, pool, (chosen, marks) in zip(learned, unlabelled, given)]
-        if not most or turn == rounds:
-            break
-        handed = []
-        for pool, beta in zip(unlabelled, betas):
-            order = np.argsort(log_odds(pool, beta), kind="stable")
-            size = most * (turn + 1) // rounds
-            best = size * n_good // most
-            chosen = np.r_[order[:size - best], order[len(order) - best:]]
-            handed.append((chosen, np.arange(size) >= size - best))
-        given = handed[::-1]
+    betas = tuple(fit_logistic(rows, good[~aside]) for rows in learned)
+    for turn in range(1, rounds + 1):
+        given = surest(betas, turn / rounds, float(good.mean()))[::-1]
+        betas = tuple(fit_logistic(np.concatenate([rows, pool]), np.r_[good[~aside], marks])
+                      for rows, (pool, marks) in zip(learned, given))
     odds = [log_odds(view[aside], beta)[:, None] for view, beta in zip(labelled, betas)]
     scales = [fit_logistic(own, good[aside]) for own in odds]
     joint = fit_logistic(np.column_stack([log_odds(o, s) for o, s in zip(odds, scales)]), good[aside])
-    judge = Judge(tuple(betas), tuple(scales), joint)
+    judge = Judge(betas, tuple(scales), joint)
     held_good = judge.scores(tuple(view[aside][good[aside]] for view in labelled))[2]
     return replace(judge, threshold=min(0.5, float(np.quantile(held_good, lost))))
 
 
-def fit_judge(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000,
-              max_unlabelled: int = 10_000) -> Judge | None:
-    """A judge from bounded samples, drawn by a hash of the document's id."""
+def _odds(betas: Betas, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the log-odds ``text`` and ``page`` of every document."""
+    @arrow_udf(StructType([StructField("text", DoubleType()), StructField("page", DoubleType())]))
+    def odds(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = np.empty((2, len(batch[0])))
+            for start in range(0, len(batch[0]), 1024):
+                views = _views(*(column.slice(start, 1024) for column in batch))
+                found[:, start:start + 1024] = [log_odds(*pair) for pair in zip(views, betas)]
+            yield pa.StructArray.from_arrays([pa.array(row) for row in found], names=["text", "page"])
+
+    return docs.select("doc_id", odds("text", "lang", "source").alias("odds")).select("doc_id", "odds.*")
+
+
+def surest_of(scored: DataFrame, most: int, good_share: float) -> DataFrame:
+    """``doc_id, view, good`` of the ``most`` documents that each view of ``scored
+    (doc_id, text, page)`` is surest of, ``good_share`` of them good ones."""
+    best = round(most * good_share)
+    parts = [scored.orderBy(order, "doc_id").limit(count)
+             .select("doc_id", F.lit(view).alias("view"), F.lit(good).alias("good"))
+             for view in ("text", "page")
+             for good, count, order in ((False, most - best, F.col(view)), (True, best, F.desc(view)))]
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
+def _matrices(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Both views of rows of ``_features``."""
+    return tuple(np.array(sample[name].combine_chunks().flatten()).reshape(len(sample), -1)
+                 if len(sample) else np.empty((0, size)) for name, size in (("text", TEXT_SIZE), ("page", 69)))
+
+
+def fit_judge(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 10_000, share: float = 0.05,
+              max_handed: int = 1_000) -> Judge | None:
+    """A judge from ``labels`` and all other documents.
+
+    At most ``max_labelled`` labels are used, drawn by a hash of the document's id.
+    In the last round a view hands over ``share`` of the unlabelled documents, but
+    no more than ``max_handed``.
+    """
+    checkpoint_dir(docs.sparkSession)
+    docs = docs.select("doc_id", "text", "lang", "source").where(F.col("doc_id").isNotNull())
     marked = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    draw = [F.xxhash64("doc_id"), F.col("doc_id")]
-    known = marked.orderBy(*draw).limit(max_labelled)
-    others = (docs.select("doc_id").where(F.col("doc_id").isNotNull()).join(marked, "doc_id", "left_anti")
-              .orderBy(*draw).limit(max_unlabelled).withColumn("quality", F.lit(None).cast("int")))
-    chosen = known.select("doc_id", F.col("quality").cast("int")).union(others)
-    sample = (docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
-              .select("doc_id", "quality", _features("text", "lang", "source").alias("views"))
-              .select("doc_id", "quality", "views.text", "views.page").toArrow().sort_by("doc_id"))
-    if not len(sample):
-        return None
-    quality = sample["quality"].to_numpy()
-    views = [sample[name].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-             for name in ("text", "page")]
-    labelled = ~np.isnan(quality.astype(float))
-    return co_train(tuple(v[labelled] for v in views), quality[labelled] > 0,
-                    tuple(v[~labelled] for v in views))
+    known = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+
+    def fetch(chosen: DataFrame) -> pa.Table:
+        names = [name for name in chosen.columns if name != "doc_id"]
+        return (docs.join(F.broadcast(chosen), "doc_id")
+                .select("doc_id", *names, _features("text", "lang", "source").alias("views"))
+                .select("doc_id", *names, "views.*").toArrow().sort_by("doc_id"))
+
+    def surest(betas: Betas, part: float, good_share: float) -> tuple[Handed, Handed]:
+        scored = _odds(betas, docs).join(marked, "doc_id", "left_anti").checkpoint()
+        most = int(part * min(share * scored.count(), max_handed))
+        found = fetch(surest_of(scored, most, good_share).checkpoint())
+        text, page = _matrices(found)
+        view, good = found["view"].to_numpy(), found["good"].to_numpy()
+        return (page[view == "text"], good[view == "text"]), (text[view == "page"], good[view == "page"])
+
+    sample = fetch(known)
+    return co_train(_matrices(sample), sample["quality"].to_numpy() > 0, surest) if len(sample) else None
 
 
 def judge_column(judge: Judge | None, text: Column, lang: Column, source: Column) -> Column:

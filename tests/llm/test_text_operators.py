@@ -153,3 +153,15 @@ def test_co_training_on_held_out_labels(spark, data_root):
     assert right > 0.93 * judged.count()
     nobody = cotraining.classify_documents(docs.limit(3), labels.limit(0))
     assert {(r.score, r.good) for r in nobody.collect()} == {(0.5, True)}
+
+
+def test_the_surest_of_all_documents_are_handed_over(spark):
+    """Made-up scores: the surest documents are a few among 30,000."""
+    scored = spark.range(30_000).selectExpr("id as doc_id", "cast((id * 7919) % 30011 as double) as text",
+                                            "-cast((id * 104729) % 30011 as double) as page")
+    rows = [tuple(row) for row in scored.collect()]
+    expected = set()
+    for place, view in ((1, "text"), (2, "page")):
+        ordered = [row[0] for row in sorted(rows, key=lambda row: row[place])]
+        expected |= {(i, view, False) for i in ordered[:15]} | {(i, view, True) for i in ordered[-5:]}
+    assert set(map(tuple, cotraining.surest_of(scored, 20, 0.25).collect())) == expected
