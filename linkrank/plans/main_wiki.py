@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import clean, paths, rank, redirects, search, stats, strong, suggest
+from linkrank.operators import clean, paths, rank, redirects, related, search, stats, strong, suggest
 from linkrank.session import scratch_path, shuffle_partitions
 from linkrank.sinks import tables as sink_tables
 from linkrank.sinks import text
@@ -345,6 +345,11 @@ def link_graph_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strong.link_graph_core(main_edges(spark, tables_dir))
 
 
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A "see also" list: the ten articles most alike in which pages link to them."""
+    return related.related_articles(main_edges(spark, tables_dir))
+
+
 # --- published files -------------------------------------------------------------
 
 def write_weights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

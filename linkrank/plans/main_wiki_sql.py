@@ -397,3 +397,17 @@ LEFT JOIN best b USING (request_id)"""
 
 
 STREAMING_PATH_ANSWERS_SQL = WEIGHTED_PATH_SQL
+
+RELATED_ARTICLES_SQL = "WITH " + GRAPH_CTES + """,
+linked AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
+sizes AS (SELECT dst, count(*) AS n FROM linked GROUP BY dst),
+pairs AS (
+  SELECT a.dst AS page_id, b.dst AS related_id, count(*) AS shared
+  FROM linked a JOIN linked b ON a.src = b.src AND a.dst <> b.dst GROUP BY a.dst, b.dst),
+scored AS (
+  SELECT page_id, related_id, shared, CAST(shared AS DOUBLE) / (x.n + y.n - shared) AS score
+  FROM pairs JOIN sizes x ON x.dst = page_id JOIN sizes y ON y.dst = related_id)
+SELECT page_id, CAST(row_number() OVER best AS INTEGER) AS position, related_id, shared, score
+FROM scored
+WINDOW best AS (PARTITION BY page_id ORDER BY score DESC, shared DESC, related_id)
+QUALIFY position <= 10"""
