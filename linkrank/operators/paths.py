@@ -12,9 +12,14 @@ source id, level by level, as distributed joins:
   allowed level only requested targets are expanded;
 * with a hop limit, a node is kept only if some requested target lies within
   the hops still allowed (sets computed by a short backward search);
+* links are held twice, by source and by target, so neither a level nor the
+  backward search shuffles them;
 * the links of a node with a large share of all links are spread over buckets;
 * every level is checkpointed to the shared checkpoint folder.
 
+``shortest_path`` has no hop limit to prune by.  It searches from both ends and
+stops where they meet, always growing the end that has fewer nodes to follow.
+
 The lightest-path search keeps, per ``(from_id, node)``, only the minimum of
 ``(cost, path)``.  Because every prefix of a fewest-hop path is a fewest-hop
 path to its own end, the minimum at a node extends the minimum at one of its
@@ -28,6 +33,8 @@ links and builds the arrays backwards from the requested targets only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,12 +83,16 @@ def _search_pairs(pairs: DataFrame) -> DataFrame:
             .select("from_id", "to_id").distinct())
 
 
-def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
-                  order: str, record_levels: bool = False, min_hot_degree: int | None = None):
-    """Level-synchronous search shared by the path operators.
+def _reversed(links: DataFrame) -> DataFrame:
+    others = [name for name in links.columns if name not in ("src", "dst")]
+    return links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), *others)
+
 
-    ``order`` is ``"cost"`` (keep min (cost, path, total_weight) per node) or
-    ``"path"`` (keep the smallest id array).  Returns ``(found, levels)``:
+def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int,
+                  record_levels: bool = False, min_hot_degree: int | None = None):
+    """Level-synchronous search shared by the limited path operators.
+
+    Keeps the least ``(cost, path)`` per node.  Returns ``(found, levels)``:
     ``found`` has ``(from_id, to_id, hops, path, cost, total_weight)`` for
     every searched pair whose target was reached, and ``levels`` lists, per
     level, the links into newly reached nodes when ``record_levels`` is set.
@@ -89,11 +100,12 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
     spark = links.sparkSession
     checkpoint_dir(spark)
     wanted = _search_pairs(pairs).checkpoint()
-    step, hot = _cached_by_source(links.select("src", "dst", "weight", link_cost().alias("c")),
-                                  min_hot_degree)
+    costed = links.select("src", "dst", "weight", link_cost().alias("c"))
+    step, hot = _cached_by_source(costed, min_hot_degree)
+    into, busy = _cached_by_source(_reversed(costed), min_hot_degree)
 
     # useful[j]: nodes that reach some wanted target within j hops.
-    useful = _useful_nodes(step, wanted, max_hops - 1) if max_hops is not None else None
+    useful = _useful_nodes(into, busy, wanted, max_hops - 1)
     frontier = (wanted.select("from_id").distinct()
                 .select("from_id", F.col("from_id").alias("node"),
                         F.lit(0).cast("bigint").alias("cost"),
@@ -103,16 +115,16 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
     visited = frontier.select("from_id", "node")
     remaining = wanted
     found_parts, levels = [], []
-    level = 0
-    while max_hops is None or level < max_hops:
-        level += 1
-        last = max_hops is not None and level == max_hops
-        links_here = step
+    for level in range(1, max_hops + 1):
+        last = level == max_hops
         if last:
             # Only links into a still-wanted target can finish a path now.
-            targets = remaining.select(F.col("to_id").alias("dst")).distinct()
-            links_here = step.join(targets, "dst", "left_semi")
-        grown = (_follow(frontier, links_here, hot)
+            targets = remaining.select(F.col("to_id").alias("node")).distinct()
+            followed = frontier.withColumnRenamed("node", "src").join(
+                _reversed(_follow(targets, into, busy)), "src")
+        else:
+            followed = _follow(frontier, step, hot)
+        grown = (followed
                  .select("from_id", F.col("src").alias("pred"), F.col("dst").alias("node"),
                          (F.col("cost") + F.col("c")).alias("cost"),
                          F.array_append("path", F.col("dst")).alias("path"),
@@ -121,16 +133,13 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
         if last:
             grown = grown.join(remaining.select("from_id", F.col("to_id").alias("node")),
                                ["from_id", "node"], "left_semi")
-        elif useful is not None:
+        else:
             grown = grown.join(useful[max_hops - level], "node", "left_semi")
         grown = grown.join(visited, ["from_id", "node"], "left_anti")
         if record_levels:
             grown = grown.checkpoint()
             levels.append(grown.select("from_id", "pred", "node", "weight"))
-        if order == "cost":
-            best = F.min(F.struct("cost", "path", "total_weight"))
-        else:
-            best = F.min(F.struct("path", "cost", "total_weight"))
+        best = F.min(F.struct("cost", "path", "total_weight"))
         reached = (grown.groupBy("from_id", "node").agg(best.alias("b"))
                    .select("from_id", "node", "b.cost", "b.path", "b.total_weight")
                    .checkpoint())
@@ -155,10 +164,11 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
         found = found.unionByName(part)
     found = found.checkpoint()
     step.unpersist()
+    into.unpersist()
     return found, levels
 
 
-def _useful_nodes(step: DataFrame, wanted: DataFrame, depth: int) -> list[DataFrame]:
+def _useful_nodes(into: DataFrame, busy: DataFrame | None, wanted: DataFrame, depth: int) -> list[DataFrame]:
     """``[B_0, ..., B_depth]`` where ``B_j`` holds the nodes that reach some
     wanted target within ``j`` hops (a backward search over node sets).
 
@@ -170,8 +180,7 @@ def _useful_nodes(step: DataFrame, wanted: DataFrame, depth: int) -> list[DataFr
     sets = [wanted.select(F.col("to_id").alias("node")).distinct().checkpoint()]
     for _ in range(depth):
         previous = sets[-1]
-        preds = (step.join(previous.withColumnRenamed("node", "dst"), "dst", "left_semi")
-                 .select(F.col("src").alias("node")))
+        preds = _follow(previous, into, busy).select(F.col("dst").alias("node"))
         sets.append(previous.unionByName(preds).distinct().checkpoint())
     return sets
 
@@ -209,7 +218,7 @@ def lightest_path(links: DataFrame, pairs: DataFrame, max_hops: int = 4,
     cost)``; a lighter but longer path never beats a shorter one of the same
     pair.
     """
-    found, _ = _level_search(links, pairs, max_hops, order="cost", min_hot_degree=min_hot_degree)
+    found, _ = _level_search(links, pairs, max_hops, min_hot_degree=min_hot_degree)
     per_request = pairs.join(found, ["from_id", "to_id"])
     best = F.min(F.struct("cost", "path", "hops", "total_weight"))
     return (per_request.groupBy("request_id").agg(best.alias("b"))
@@ -217,14 +226,61 @@ def lightest_path(links: DataFrame, pairs: DataFrame, max_hops: int = 4,
                     "b.total_weight", "b.cost"))
 
 
-def shortest_path(edges: DataFrame, pairs: DataFrame, max_hops: int | None = None) -> DataFrame:
+def _two_ended_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
+                      min_hot_degree: int | None = None) -> DataFrame:
+    """``(from_id, to_id, hops, path)`` of every searched pair that has a path.
+
+    One end follows links forwards from the sources, the other one backwards from
+    the targets.  With ``a`` and ``b`` levels grown, nodes at exactly these levels of
+    both ends are on the paths of ``a + b`` hops, the fewest if there was no such
+    node before.  Each end keeps the smallest id array per node, and so the
+    smallest of the joined arrays is the smallest path.  A pair is given up once
+    either of its ends has nothing left to follow.
+    """
+    checkpoint_dir(links.sparkSession)
+    remaining = _search_pairs(pairs).checkpoint()
+    ends = {"from_id": _cached_by_source(links, min_hot_degree),
+            "to_id": _cached_by_source(_reversed(links), min_hot_degree)}
+    level = {end: remaining.select(end).distinct()
+             .select(end, F.col(end).alias("node"), F.array(end).alias("path")).checkpoint() for end in ends}
+    visited = {end: level[end].select(end, "node") for end in ends}
+    found, hops = [], 0
+    while (max_hops is None or hops < max_hops) and not remaining.isEmpty():
+        hops += 1
+        end = min(ends, key=lambda name: level[name].count())
+        longer = (F.array_append("path", F.col("dst")) if end == "from_id"
+                  else F.array_prepend("path", F.col("dst")))
+        level[end] = (_follow(level[end], *ends[end]).select(end, F.col("dst").alias("node"), longer.alias("path"))
+                      .join(visited[end], [end, "node"], "left_anti")
+                      .groupBy(end, "node").agg(F.min("path").alias("path")).checkpoint())
+        visited[end] = visited[end].union(level[end].select(end, "node")).checkpoint()
+        joined = F.concat("path", F.slice("rest", F.lit(2), F.size("rest")))
+        met = (remaining.join(level["from_id"], "from_id")
+               .join(level["to_id"].withColumnRenamed("path", "rest"), ["to_id", "node"])
+               .groupBy("from_id", "to_id").agg(F.min(joined).alias("path"))
+               .select("from_id", "to_id", F.lit(hops).alias("hops"), "path").checkpoint())
+        found.append(met)
+        remaining = remaining.join(met, ["from_id", "to_id"], "left_anti")
+        for name in ends:
+            remaining = remaining.join(level[name].select(name).distinct(), name, "left_semi")
+        remaining = remaining.checkpoint()
+        level = {name: level[name].join(remaining.select(name).distinct(), name, "left_semi").checkpoint()
+                 for name in ends}
+    for links_held, _ in ends.values():
+        links_held.unpersist()
+    if not found:
+        return remaining.select("from_id", "to_id", F.lit(0).alias("hops"), F.array("from_id").alias("path"))
+    return reduce(DataFrame.union, found)
+
+
+def shortest_path(edges: DataFrame, pairs: DataFrame, max_hops: int | None = None,
+                  min_hot_degree: int | None = None) -> DataFrame:
     """One fewest-hop path per request, with no hop limit by default.
 
     ``hops`` is the least over the request's pairs, and ``path`` the smallest
     id array among the fewest-hop paths.  Returns ``(request_id, hops, path)``.
     """
-    links = edges.select("src", "dst").withColumn("weight", F.lit(0.0))
-    found, _ = _level_search(links, pairs, max_hops, order="path")
+    found = _two_ended_search(edges.select("src", "dst").distinct(), pairs, max_hops, min_hot_degree)
     per_request = pairs.join(found, ["from_id", "to_id"])
     best = F.min(F.struct("hops", "path"))
     return (per_request.groupBy("request_id").agg(best.alias("b"))
@@ -238,8 +294,7 @@ def all_shortest_paths(links: DataFrame, pairs: DataFrame, max_hops: int = 4) ->
     from_id, to_id, hops, path, weights)``; ``weights`` lists the link
     weights along the path, in path order.
     """
-    found, levels = _level_search(links, pairs, max_hops, order="cost",
-                                  record_levels=True)
+    found, levels = _level_search(links, pairs, max_hops, record_levels=True)
     # Walk backwards from each reached target through the recorded arrivals.
     partial = found.select("from_id", "to_id", "hops",
                            F.col("to_id").alias("cur"), F.col("hops").alias("lvl"),

@@ -233,3 +233,24 @@ def test_streaming_answers_each_request_once(spark, graph, nodes, out_dir):
         (2, "ok"), (5, "ok"), (7, "no_path"), (11, "invalid_input")]
     steps = sorted((r.request_id, r.step) for r in hops.collect())
     assert steps == [(2, 1), (2, 2), (5, 1), (5, 2)]
+
+
+def test_two_ended_search_leaves_far_vertices_alone(spark, monkeypatch):
+    """Made up: 1 leads to 4 over three hops; 200 more vertices lie behind 4, and 200
+    lead to 1.  A busy vertex has its links spread over buckets."""
+    links = [(1, 2), (2, 3), (3, 4), (1, 9), (9, 3), *((4, 1000 + i) for i in range(200)),
+             *((2000 + i, 1) for i in range(200)), *((1000 + i, 3000 + i) for i in range(200))]
+    followed, follow = set(), paths._follow
+
+    def watched(frontier, *rest):
+        followed.update(row.node for row in frontier.select("node").collect())
+        return follow(frontier, *rest)
+
+    monkeypatch.setattr(paths, "_follow", watched)
+    edges = spark.createDataFrame(links, "src long, dst long")
+    pairs = spark.createDataFrame([(1, 1, 4), (2, 1, 2000)], "request_id long, from_id long, to_id long")
+    for min_hot_degree in (None, 50):
+        found = paths.shortest_path(edges, pairs.where("request_id = 1"), min_hot_degree=min_hot_degree).collect()
+        assert [(row.hops, row.path) for row in found] == [(3, [1, 2, 3, 4])]
+    assert followed <= {1, 2, 3, 4, 9}
+    assert paths.shortest_path(edges, pairs.where("request_id = 2")).count() == 0

@@ -82,7 +82,7 @@ def test_paths_against_enumeration(spark, edge_list):
     pair_rows = [(i * 100 + j, i, j) for i in vertices[:3] for j in vertices]
     pairs = spark.createDataFrame(pair_rows, "request_id bigint, from_id bigint, to_id bigint")
     lightest = {r.request_id: (r.hops, list(r.path)) for r in paths.lightest_path(links, pairs).collect()}
-    shortest = {r.request_id: r.hops for r in paths.shortest_path(edges, pairs).collect()}
+    shortest = {r.request_id: (r.hops, list(r.path)) for r in paths.shortest_path(edges, pairs).collect()}
     for request_id, src, dst in pair_rows:
         candidates = [] if src == dst else fewest_hop_paths(edge_list, src, dst, 4)
         if not candidates:
@@ -93,7 +93,8 @@ def test_paths_against_enumeration(spark, edge_list):
             best = min(candidates, key=lambda p: (cost(p), p))
             assert lightest[request_id] == (len(best) - 1, best)
         distance = None if src == dst else bfs_distance(edge_list, src, dst)
-        assert shortest.get(request_id) == distance
+        expected = distance and (distance, min(fewest_hop_paths(edge_list, src, dst, 9)))
+        assert shortest.get(request_id) == expected
 
 
 TITLE_CHARS = st.sampled_from(list("Aab_%ZΩé ,'"))
