@@ -22,16 +22,24 @@ def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pageview_ingest_job(page_views: DataFrame, articles: DataFrame, out_dir: str) -> DataFrame:
     """Write per-article hourly views and quarantine the rows that match no
     article.  Both tables are partitioned by hour, so a run replaces the hours
-    it is given and leaves all others alone."""
+    it is given and leaves all others alone.  An hour that has no rows for a table
+    gets a row of nulls there, which takes the place of earlier ones; read both
+    tables with :func:`read_hours`."""
     spark = page_views.sparkSession
+    given = page_views.select("view_hour").distinct()
     outputs = {"article_hourly": views.hourly_article_views(views.matched_views(page_views, articles)),
                "unmatched": views.unmatched_rows(page_views, articles)}
     for name, rows in outputs.items():
-        (rows.withColumn("utc_hour", utc_hour(F.col("view_hour")))
+        missing = given.join(rows.select("view_hour").distinct(), "view_hour", "left_anti")
+        (rows.unionByName(missing, allowMissingColumns=True).withColumn("utc_hour", utc_hour(F.col("view_hour")))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("utc_hour").parquet(os.path.join(out_dir, name)))
-    return (spark.read.parquet(os.path.join(out_dir, "article_hourly"))
-            .select("page_id", "view_hour", "views"))
+    return read_hours(spark, os.path.join(out_dir, "article_hourly")).select("page_id", "view_hour", "views")
+
+
+def read_hours(spark: SparkSession, path: str) -> DataFrame:
+    """A table that :func:`pageview_ingest_job` wrote."""
+    return spark.read.parquet(path).where(F.col("views").isNotNull()).drop("utc_hour")
 
 
 def pageview_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from linkrank import schemas
 from linkrank.functions.parse import lenient_int
 from linkrank.operators import views
 from linkrank.operators.components import connected_components
-from linkrank.plans.views import pageview_ingest_job
+from linkrank.plans.views import pageview_ingest_job, read_hours
 from linkrank.sources.staged import read_tsv_nodes
 
 
@@ -29,7 +29,17 @@ def test_an_hour_replaces_only_itself(spark, out_dir):
     for number, count in ((1, 5), (2, 7), (1, 6)):
         result = pageview_ingest_job(hour(spark, number, count), articles(spark), out_dir)
     assert sorted((r.view_hour.hour, r.views) for r in result.collect()) == [(1, 6), (2, 7)]
-    assert spark.read.parquet(out_dir + "/unmatched").count() == 2
+    assert read_hours(spark, out_dir + "/unmatched").count() == 2
+
+
+def test_a_corrected_hour_leaves_nothing_behind(spark, out_dir):
+    wrong = hour(spark, 1, 5)
+    pageview_ingest_job(wrong.union(hour(spark, 2, 7)), articles(spark), out_dir)
+    result = pageview_ingest_job(wrong.where("page_title = 'Page%20one'"), articles(spark), out_dir)
+    assert sorted((r.view_hour.hour, r.views) for r in result.collect()) == [(1, 5), (2, 7)]
+    assert [r.view_hour.hour for r in read_hours(spark, out_dir + "/unmatched").collect()] == [2]
+    result = pageview_ingest_job(wrong.where("page_title = 'Nowhere'"), articles(spark), out_dir)
+    assert [(r.view_hour.hour, r.views) for r in result.collect()] == [(2, 7)]
 
 
 def test_days_are_utc_in_any_session(spark):
