@@ -43,7 +43,8 @@ from linkrank.session import checkpoint_dir, shuffle_partitions
 ANCHOR = 16
 _RUN = 1 << 20  # bytes hashed at a time
 _PROBE = 1 << 16  # bytes hashed at a time to look for crowded anchors
-_BATCH = 1 << 23  # bytes whose segments are packed together
+_BATCH = 1 << 23  # bytes whose segments are packed together, fewer if there are
+_SEGMENTS = 1 << 19  # so many segments; crowded anchors give one for each byte
 _SHARD = 1 << 22  # bytes of text for each shard and block
 _CROWD = 1 << 14  # different segments from which an anchor is crowded, about
 _BYTE = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -205,7 +206,7 @@ def _send_segments(length: int, shards: int, blocks: int, crowded: np.ndarray):
         hasher = _Hasher(_RUN)
         for batch in batches:
             ids, raws = batch["doc_id"].to_numpy(), byte_strings(batch["text"])
-            found, held = [], 0
+            found, held, segments = [], 0, 0
             for group in _pieces(raws, length):
                 index, place, bodies = zip(*group)
                 bounds = np.cumsum([0, *map(len, bodies)])
@@ -214,9 +215,10 @@ def _send_segments(length: int, shards: int, blocks: int, crowded: np.ndarray):
                 found.append((ids[np.array(index)[text]], start - bounds[text] + np.array(place)[text],
                               runs, anchor, print_))
                 held += int(bounds[-1])
-                if held >= _BATCH:
+                segments += len(text)
+                if held >= _BATCH or segments >= _SEGMENTS:
                     yield from pack(found)
-                    found, held = [], 0
+                    found, held, segments = [], 0, 0
             if found:
                 yield from pack(found)
 
