@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import clean, paths, rank, redirects, related, search, stats, strong, suggest
+from linkrank.operators import clean, density, paths, rank, redirects, related, search, stats, strong, suggest
 from linkrank.session import scratch_path, shuffle_partitions
 from linkrank.sinks import tables as sink_tables
 from linkrank.sinks import text
@@ -350,6 +350,16 @@ def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related.related_articles(main_edges(spark, tables_dir))
 
 
+def link_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pairs of each article's neighbours are linked too."""
+    return density.link_triangles(main_edges(spark, tables_dir))
+
+
+def link_graph_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each article lies in the densely linked part of the wiki."""
+    return density.link_graph_layers(main_edges(spark, tables_dir))
+
+
 # --- published files -------------------------------------------------------------
 
 def write_weights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -411,3 +411,14 @@ SELECT page_id, CAST(row_number() OVER best AS INTEGER) AS position, related_id,
 FROM scored
 WINDOW best AS (PARTITION BY page_id ORDER BY score DESC, shared DESC, related_id)
 QUALIFY position <= 10"""
+
+
+LINK_TRIANGLES_SQL = "WITH " + GRAPH_CTES + """,
+near AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+degrees AS (SELECT a, count(*) AS n FROM near GROUP BY a),
+closed AS (
+  SELECT x.a, count(*) AS n FROM near x JOIN near y ON x.a = y.a AND x.b < y.b
+  WHERE (x.b, y.b) IN (SELECT (a, b) FROM near) GROUP BY x.a)
+SELECT page_id, coalesce(d.n, 0) AS neighbours, coalesce(c.n, 0) AS triangles,
+       CASE WHEN d.n > 1 THEN coalesce(c.n, 0) / (d.n * (d.n - 1) / 2) END AS clustering
+FROM vertices LEFT JOIN degrees d ON d.a = page_id LEFT JOIN closed c ON c.a = page_id"""
