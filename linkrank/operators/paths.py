@@ -102,7 +102,7 @@ def _level_search(links: DataFrame, pairs: DataFrame, max_hops: int,
     wanted = _search_pairs(pairs).checkpoint()
     costed = links.select("src", "dst", "weight", link_cost().alias("c"))
     step, hot = _cached_by_source(costed, min_hot_degree)
-    into, busy = _cached_by_source(_reversed(costed), min_hot_degree)
+    into, busy = _cached_by_source(_reversed(step.drop("salt")), min_hot_degree)
 
     # useful[j]: nodes that reach some wanted target within j hops.
     useful = _useful_nodes(into, busy, wanted, max_hops - 1)
@@ -239,8 +239,9 @@ def _two_ended_search(links: DataFrame, pairs: DataFrame, max_hops: int | None,
     """
     checkpoint_dir(links.sparkSession)
     remaining = _search_pairs(pairs).checkpoint()
-    ends = {"from_id": _cached_by_source(links, min_hot_degree),
-            "to_id": _cached_by_source(_reversed(links), min_hot_degree)}
+    forwards = _cached_by_source(links, min_hot_degree)
+    ends = {"from_id": forwards,
+            "to_id": _cached_by_source(_reversed(forwards[0].drop("salt")), min_hot_degree)}
     level = {end: remaining.select(end).distinct()
              .select(end, F.col(end).alias("node"), F.array(end).alias("path")).checkpoint() for end in ends}
     visited = {end: level[end].select(end, "node") for end in ends}
