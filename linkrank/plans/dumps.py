@@ -48,13 +48,11 @@ def dump_to_staged_job(lines: DataFrame, out_dir: str) -> DataFrame:
                          .select(F.lit("link").alias("kind"), F.col("value").alias("line"))))
 
 
-def dump_to_ranked_graph_job(lines: DataFrame, out_dir: str, iterations: int = 30) -> DataFrame:
-    """The whole batch chain from dump text; writes ``staged``, ``graph``
-    (edges, articles) and ``ranked`` (ranks, weights) under ``out_dir`` and
-    returns the ranked articles ``(page_id, title, rank)``."""
-    statements = dumps.dump_statements(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    raw_pages = dumps.dump_pages(statements)
-    raw_links = dumps.dump_links(statements)
+def ranked_graph_job(raw_pages: DataFrame, raw_links: DataFrame, out_dir: str,
+                     iterations: int = 30) -> DataFrame:
+    """The batch chain after parsing; writes ``staged``, ``graph`` (edges,
+    articles) and ``ranked`` (ranks, weights) under ``out_dir`` and returns the
+    ranked articles ``(page_id, title, rank)``.  Both inputs are read repeatedly."""
     text.write_staged(raw_pages, os.path.join(out_dir, "staged", "pages"))
     text.write_staged(raw_links, os.path.join(out_dir, "staged", "pagelinks"))
     articles = clean.article_pages(raw_pages).where(F.col("title").isNotNull())
@@ -66,10 +64,15 @@ def dump_to_ranked_graph_job(lines: DataFrame, out_dir: str, iterations: int = 3
     nodes = rank.ranked_pages(articles.distinct(), ranks)
     text.write_ranks(nodes, os.path.join(out_dir, "ranked", "ranks"))
     text.write_weights(rank.link_weights(edges), os.path.join(out_dir, "ranked", "weights"))
-    statements.unpersist()
     return nodes
 
 
+def dump_to_ranked_graph_job(lines: DataFrame, out_dir: str, iterations: int = 30) -> DataFrame:
+    """:func:`ranked_graph_job` from dump text, which is parsed once."""
+    tuples = dumps.store_tuples(lines, scratch_path(lines.sparkSession, "dump_tuples"))
+    return ranked_graph_job(dumps.page_rows(tuples), dumps.link_rows(tuples), out_dir, iterations)
+
+
 # --- published queries -----------------------------------------------------------
 
 def dump_statements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,15 +7,15 @@ into fields.  Quoted fields may hold ``),(``, commas, brackets and backslash
 escapes.  Both patterns use possessive quantifiers, so a 1 MB statement
 parses in linear time with no backtracking.
 
-Compressed dump files are read by one task each, so ``read_dump_text``
-spreads the statements over ``partitions`` tasks before they are exploded.
+A whole dump is parsed once, into a table of tuples (``store_tuples``), from
+which pages, links and reports are then read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The statement prefixes of the two dump tables.
@@ -35,26 +35,20 @@ PAGE_FIELDS = 13
 LINK_FIELDS = 4
 
 
-def read_dump_text(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """Dump files (plain or gzip) as ``(value)`` lines; with ``partitions``,
-    the lines are spread round-robin so parsing is not bound to one task
-    per compressed file."""
-    lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.repartition(partitions) if partitions else lines
-
-
-def dump_statements(lines: DataFrame) -> DataFrame:
+def dump_statements(lines: DataFrame, also: Column | None = None) -> DataFrame:
     """``INSERT`` lines of either table: ``table_name`` and ``payload`` (the
     tuple list after the prefix, without the final ``;``).  Other columns of
-    ``lines`` are kept; the ``value`` column is dropped."""
+    ``lines`` are kept; the ``value`` column is dropped.  Lines for which
+    ``also`` holds are kept with null in both columns."""
     value = F.col("value")
     is_page = value.startswith(PAGE_PREFIX)
     is_link = value.startswith(LINK_PREFIX)
     rest = (F.when(is_page, F.expr(f"substring(value, {len(PAGE_PREFIX) + 1})"))
             .when(is_link, F.expr(f"substring(value, {len(LINK_PREFIX) + 1})")))
     keep = [c for c in lines.columns if c != "value"]
-    return (lines.where(is_page | is_link)
-            .select(*keep, F.when(is_page, F.lit("page")).otherwise(F.lit("pagelinks"))
+    wanted = is_page | is_link if also is None else is_page | is_link | also
+    return (lines.where(wanted)
+            .select(*keep, F.when(is_page, F.lit("page")).when(is_link, F.lit("pagelinks"))
                     .alias("table_name"), rest.alias("_rest"))
             .select(*keep, "table_name",
                     F.when(F.col("_rest").endswith(";"),
@@ -62,14 +56,23 @@ def dump_statements(lines: DataFrame) -> DataFrame:
                     .otherwise(F.col("_rest")).alias("payload")))
 
 
-def dump_tuples(statements: DataFrame, table_name: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per tuple of ``table_name`` statements: the columns ``keep`` and
-    ``fields`` (raw text)."""
+def dump_tuples(statements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per tuple: the columns ``keep`` of its statement, ``table_name``
+    and ``fields`` (raw text).  A statement without tuples has one row with
+    null ``fields``."""
     tuples = F.regexp_extract_all(F.col("payload"), F.lit(TUPLE_PATTERN), F.lit(1))
-    return (statements.where(F.col("table_name") == table_name)
-            .select(*keep, F.explode(tuples).alias("_tuple"))
-            .select(*keep, F.regexp_extract_all(F.col("_tuple"), F.lit(FIELD_PATTERN), F.lit(1))
-                    .alias("fields")))
+    return (statements.select(*keep, "table_name", F.explode_outer(tuples).alias("_tuple"))
+            .select(*keep, "table_name",
+                    F.regexp_extract_all(F.col("_tuple"), F.lit(FIELD_PATTERN), F.lit(1)).alias("fields")))
+
+
+def store_tuples(lines: DataFrame, path: str, keep: Sequence[str] = (),
+                 also: Column | None = None) -> DataFrame:
+    """The :func:`dump_tuples` of ``lines``, parsed once and written to ``path``,
+    a folder that must not exist yet.  ``also`` is that of :func:`dump_statements`."""
+    dump_tuples(dump_statements(lines, also), keep).write.partitionBy("table_name").parquet(path)
+    return lines.sparkSession.read.schema(
+        dump_tuples(dump_statements(lines), keep).schema).parquet(path)
 
 
 def quoted_body(field: Column) -> Column:
@@ -103,30 +106,37 @@ def sql_escape(text: Column) -> Column:
     return out
 
 
-def dump_pages(statements: DataFrame, unescape: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+def _title(unescape: bool) -> Column:
+    title = quoted_body(F.get("fields", F.lit(2)))
+    return sql_unescape(title) if unescape else title
+
+
+def page_rows(tuples: DataFrame, unescape: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """``raw_pages`` (page_id, ns, title) from 13-field page tuples, after the
-    columns ``keep`` of their statements."""
+    columns ``keep``."""
     f = F.col("fields")
-    title = quoted_body(F.get(f, 2))
-    if unescape:
-        title = sql_unescape(title)
-    return (dump_tuples(statements, "page", keep)
-            .where(F.size(f) == PAGE_FIELDS)
+    return (tuples.where((F.col("table_name") == "page") & (F.size(f) == PAGE_FIELDS))
             .select(*keep, F.get(f, 0).try_cast("bigint").alias("page_id"),
                     F.get(f, 1).try_cast("int").alias("ns"),
-                    title.alias("title")))
+                    _title(unescape).alias("title")))
 
 
-def dump_links(statements: DataFrame, unescape: bool = False, keep: Sequence[str] = ()) -> DataFrame:
-    """``raw_links`` (from_id, to_ns, to_title, from_ns) from 4-field tuples,
-    after the columns ``keep`` of their statements."""
+def link_rows(tuples: DataFrame, unescape: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """``raw_links`` (from_id, to_ns, to_title, from_ns) from 4-field link
+    tuples, after the columns ``keep``."""
     f = F.col("fields")
-    title = quoted_body(F.get(f, 2))
-    if unescape:
-        title = sql_unescape(title)
-    return (dump_tuples(statements, "pagelinks", keep)
-            .where(F.size(f) == LINK_FIELDS)
+    return (tuples.where((F.col("table_name") == "pagelinks") & (F.size(f) == LINK_FIELDS))
             .select(*keep, F.get(f, 0).try_cast("bigint").alias("from_id"),
                     F.get(f, 1).try_cast("int").alias("to_ns"),
-                    title.alias("to_title"),
+                    _title(unescape).alias("to_title"),
                     F.get(f, 3).try_cast("int").alias("from_ns")))
+
+
+def dump_pages(statements: DataFrame, unescape: bool = False) -> DataFrame:
+    """The :func:`page_rows` of dump statements."""
+    return page_rows(dump_tuples(statements.where(F.col("table_name") == "page")), unescape)
+
+
+def dump_links(statements: DataFrame, unescape: bool = False) -> DataFrame:
+    """The :func:`link_rows` of dump statements."""
+    return link_rows(dump_tuples(statements.where(F.col("table_name") == "pagelinks")), unescape)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkrank.operators import clean
-from linkrank.sources import dumps, staged
+from linkrank.sources import dumps, files, staged
 
 DUMP = r"""-- header of any length
 CREATE TABLE `page` (`page_id` int(8) NOT NULL);
@@ -29,7 +29,7 @@ def dump_lines(spark, out_dir, request):
     data = DUMP.encode("utf-8")
     with (gzip.open(path, "wb") if request.param == "gzip" else open(path, "wb")) as handle:
         handle.write(data)
-    return dumps.read_dump_text(spark, path, partitions=3)
+    return files.read_text_files(spark, path, line_end="\n")
 
 
 def test_dump_tuples_and_graph(dump_lines):
