@@ -57,7 +57,7 @@ def ranked_pages(articles: DataFrame, ranks: DataFrame) -> DataFrame:
     return articles.join(ranks, "page_id", "inner").select("page_id", "title", "rank")
 
 
-def _contributions(links: DataFrame, ranks: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def contributions(links: DataFrame, ranks: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """``(dst, share)`` rows: each link's share of its source's rank.
 
     Without hot sources the links and ranks are co-partitioned by source and
@@ -74,7 +74,7 @@ def _contributions(links: DataFrame, ranks: DataFrame, hot: DataFrame | None = N
 
 def _step(links: DataFrame, vertices: DataFrame, ranks: DataFrame, reset: float,
           hot: DataFrame | None = None) -> DataFrame:
-    summed = (_contributions(links, ranks, hot)
+    summed = (contributions(links, ranks, hot)
               .groupBy("dst").agg(F.sum("share").alias("total"))
               .withColumnRenamed("dst", "page_id"))
     # Vertices without incoming links get no contribution row; the left join
@@ -124,7 +124,7 @@ def copy_to_buckets(rows: DataFrame, hot: DataFrame) -> DataFrame:
                 F.lit(0), F.coalesce(F.col("fan"), F.lit(1)) - 1)).alias("salt")))
 
 
-def _prepare(edges: DataFrame, weighted: DataFrame | None = None,
+def prepare_graph(edges: DataFrame, weighted: DataFrame | None = None,
              min_hot_degree: int | None = None):
     """Hash-partition the weighted links by source and the vertex set by id,
     and persist both, so every round joins them without re-running the
@@ -145,7 +145,7 @@ def _prepare(edges: DataFrame, weighted: DataFrame | None = None,
     return links, vertices, hot
 
 
-def _release(*frames: DataFrame) -> None:
+def release(*frames: DataFrame) -> None:
     for frame in frames:
         frame.unpersist()
 
@@ -169,7 +169,7 @@ def pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
     on cached inputs after the call.  ``weighted`` replaces the uniform
     ``1 / out_degree`` transition weights with given ``(src, dst, weight)``.
     """
-    links, vertices, hot = _prepare(edges, weighted, min_hot_degree)
+    links, vertices, hot = prepare_graph(edges, weighted, min_hot_degree)
     start = reset if initial is None else initial
     ranks = vertices.select("page_id", F.lit(float(start)).alias("rank"))
     with adaptive_disabled(edges.sparkSession):
@@ -180,7 +180,7 @@ def pagerank(edges: DataFrame, iterations: int = 30, reset: float = 0.15,
         if normalize:
             ranks = _normalized(ranks)
         ranks = ranks.checkpoint()
-    _release(links, vertices)
+    release(links, vertices)
     return ranks
 
 
@@ -194,7 +194,7 @@ def pagerank_to_tolerance(edges: DataFrame, tol: float = 1e-6, reset: float = 0.
     a single-value aggregate over the co-partitioned old and new ranks
     decides whether to go on; nothing else reaches the driver.
     """
-    links, vertices, hot = _prepare(edges, min_hot_degree=min_hot_degree)
+    links, vertices, hot = prepare_graph(edges, min_hot_degree=min_hot_degree)
     ranks = vertices.select("page_id", F.lit(float(reset)).alias("rank")).checkpoint()
     rounds = 0
     with adaptive_disabled(edges.sparkSession):
@@ -207,7 +207,7 @@ def pagerank_to_tolerance(edges: DataFrame, tol: float = 1e-6, reset: float = 0.
             ranks = new
             if moved is None or moved < tol or (max_rounds is not None and rounds >= max_rounds):
                 break
-    _release(links, vertices)
+    release(links, vertices)
     return ranks.withColumn("rounds", F.lit(rounds).cast("int"))
 
 
@@ -237,7 +237,7 @@ def extrapolated_pagerank(edges: DataFrame, rounds: int = 15, target: int = 30,
     """
     if rounds < 3 or rounds > target:
         raise ValueError("need 3 <= rounds <= target")
-    links, vertices, hot = _prepare(edges, min_hot_degree=min_hot_degree)
+    links, vertices, hot = prepare_graph(edges, min_hot_degree=min_hot_degree)
     ranks = vertices.select("page_id", F.lit(float(reset)).alias("rank"))
     history = []
     with adaptive_disabled(edges.sparkSession):
@@ -257,5 +257,5 @@ def extrapolated_pagerank(edges: DataFrame, rounds: int = 15, target: int = 30,
     series = ratio * (F.lit(1.0) - F.pow(ratio, F.lit(float(remaining)))) / (F.lit(1.0) - ratio)
     result = (joined.select("page_id", (F.col("rank") + change * series).alias("rank_estimate"))
               .checkpoint())
-    _release(links, vertices)
+    release(links, vertices)
     return result

@@ -1,4 +1,4 @@
-"""Links with every redirect replaced by the articles it finally leads to."""
+"""Redirects and the articles they finally lead to: merged links and names."""
 
 from __future__ import annotations
 
@@ -42,3 +42,23 @@ def merged_redirect_links(edges: DataFrame, redirects: DataFrame) -> DataFrame:
                .select("src", F.col("final_id").alias("dst"), "links"))
     return (counted.join(ids, "dst", "left_anti").unionByName(through)
             .groupBy("src", "dst").agg(F.sum("links").alias("links")))
+
+
+def search_directory(nodes: DataFrame, articles: DataFrame, edges: DataFrame,
+                     redirects: DataFrame) -> DataFrame:
+    """``(page_id, title, rank, aliases)``: every ranked article that is no
+    redirect, with all other names that lead to it.
+
+    ``title`` is the smallest of its own titles.  ``aliases`` are the rest and the
+    titles of redirects that end there, each once and in order; empty titles and
+    ``title`` itself are none.
+    """
+    real = nodes.join(redirects, "page_id", "left_anti")
+    own = real.groupBy("page_id").agg(F.min("title").alias("title"), F.max("rank").alias("rank"))
+    ends = final_articles(edges, redirects).withColumnRenamed("redirect_id", "page_id")
+    lent = articles.join(ends, "page_id").select(F.col("final_id").alias("page_id"), F.col("title").alias("name"))
+    names = (real.select("page_id", F.col("title").alias("name")).unionByName(lent)
+             .where(F.col("name") != "")
+             .groupBy("page_id").agg(F.array_sort(F.collect_set("name")).alias("names")))
+    aliases = F.array_remove(F.coalesce("names", F.array().cast("array<string>")), F.col("title"))
+    return own.join(names, "page_id", "left").select("page_id", "title", "rank", aliases.alias("aliases"))

@@ -1,4 +1,4 @@
-"""Title search by literal prefix, for a whole batch of prefixes.
+"""Title search by literal prefix or by any part, for a whole batch of searches.
 
 A prefix matches a title when the title starts with it, byte for byte:
 case-sensitive, no trimming, and ``_`` or ``%`` are ordinary characters
@@ -14,9 +14,11 @@ title, join on the first of them and are then checked whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.session import checkpoint_dir
+
 MIN_LENGTH = 4
 KEY_LENGTH = 255
 AUTOCOMPLETE_SIZE = 10
@@ -47,6 +49,43 @@ def search_titles(nodes: DataFrame, prefixes: DataFrame, min_length: int = MIN_L
     return searches.join(matches, "prefix").select("search_id", "page_id", "title")
 
 
+def folded(text: Column) -> Column:
+    """``text`` as compared inside titles: spaces are underscores and each
+    character is lower case.  Every character stays one character, so the two
+    that ``lower`` treats by their surroundings or lengthens are replaced first."""
+    return F.lower(F.translate(text, " \u0130\u03a3", "_i\u03c3"))
+
+
+def _pieces(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """``rows`` with each distinct ``piece`` of ``size`` characters of ``column``."""
+    starts = F.sequence(F.lit(1), F.length(column) - size + 1)
+    pieces = F.transform(starts, lambda start: F.col(column).substr(start, F.lit(size)))
+    return (rows.where(F.length(column) >= size)
+            .withColumn("piece", F.explode(F.array_distinct(pieces))))
+
+
+def search_inside_titles(nodes: DataFrame, texts: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """``(search_id, page_id, title)`` for every node title that holds the
+    search's ``prefix`` anywhere, in any case and with ``_`` for spaces.
+
+    Titles are listed under their pieces of ``min_length`` characters, as far as
+    some text has them.  A text is only compared with the titles of its rarest
+    piece, and once however many searches ask for it.  Texts that are null or
+    shorter than a piece match nothing.
+    """
+    checkpoint_dir(nodes.sparkSession)
+    searches = _searches(texts, min_length).withColumn("text", folded(F.col("prefix")))
+    wanted = _pieces(searches.select("text").distinct(), "text", min_length).checkpoint()
+    listed = (_pieces(nodes.select("page_id", "title", folded(F.col("title")).alias("name")), "name", min_length)
+              .join(wanted.select("piece").distinct(), "piece", "left_semi").checkpoint())
+    sizes = listed.groupBy("piece").agg(F.count("*").alias("titles"))
+    rarest = (wanted.join(sizes, "piece", "left").groupBy("text")
+              .agg(F.min_by("piece", F.struct(F.coalesce("titles", F.lit(0)), "piece")).alias("piece")))
+    matches = (rarest.join(listed, "piece").where(F.contains("name", "text"))
+               .select("text", "page_id", "title"))
+    return searches.join(matches, "text").select("search_id", "page_id", "title")
+
+
 def rank_order_key(rank_col: str = "rank"):
     """Descending sort key that treats ranks within ~1e-9 relative as equal."""
     return F.round(F.log(F.col(rank_col)), 9).desc()

@@ -253,6 +253,12 @@ def search_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.search_titles(nodes, tables.title_prefixes(spark, tables_dir))
 
 
+def search_inside_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles whose title holds a search text anywhere, in any case."""
+    return search.search_inside_titles(unranked_nodes(spark, tables_dir),
+                                       tables.title_prefixes(spark, tables_dir))
+
+
 def ranked_autocomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes = main_nodes(spark, tables_dir)
     return search.ranked_autocomplete(nodes, tables.title_prefixes(spark, tables_dir))
@@ -391,6 +397,18 @@ def publish_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return links
 
 
+def search_directory(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table that a search page looks names up in: every real article
+    with its rank and all names it goes by.  A rerun replaces it."""
+    out_dir = out_dir or scratch_path(spark, "search_directory")
+    articles, edges = main_graph(spark, tables_dir)
+    nodes = rank.ranked_pages(articles, rank.pagerank(edges))
+    sink_tables.write_table(
+        redirects.search_directory(nodes, articles, edges, stats.redirect_ids(tables.wiki_page(spark, tables_dir))),
+        out_dir, "title")
+    return spark.read.parquet(out_dir)
+
+
 def weighted_path_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve a batch end to end: write hop rows as CSV and statuses as
     Parquet under ``out_dir``; return ``(request_id, status, hops)``."""

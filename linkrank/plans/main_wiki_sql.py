@@ -246,6 +246,12 @@ SELECT t.search_id, n.page_id, n.title FROM title_prefixes t JOIN nodes n
   ON starts_with(n.title, t.prefix)
 WHERE t.prefix IS NOT NULL AND length(t.prefix) >= 4"""
 
+SEARCH_INSIDE_TITLES_SQL = "WITH RECURSIVE " + GRAPH_CTES + """,
+nodes AS (SELECT page_id, title FROM articles WHERE page_id IN (SELECT page_id FROM vertices))
+SELECT t.search_id, n.page_id, n.title FROM title_prefixes t JOIN nodes n
+  ON contains(lower(replace(n.title, ' ', '_')), lower(replace(t.prefix, ' ', '_')))
+WHERE length(t.prefix) >= 4"""
+
 RANKED_AUTOCOMPLETE_SQL = "WITH RECURSIVE " + RANK_CTES + """
 SELECT search_id, position, page_id, title, rank FROM (
   SELECT t.search_id, n.page_id, n.title, n.rank,
@@ -335,6 +341,22 @@ final AS (
 SELECT e.src, f.goal AS dst, count(*) AS links FROM edges e JOIN final f ON f.page_id = e.dst
 WHERE e.src NOT IN (SELECT page_id FROM redirects) GROUP BY e.src, f.goal"""
 
+SEARCH_DIRECTORY_SQL = "WITH RECURSIVE " + RANK_CTES + _REDIRECTS + """,
+reached(redirect_id, goal) AS (
+  SELECT src, dst FROM edges WHERE src IN (SELECT page_id FROM redirects)
+  UNION
+  SELECT r.redirect_id, e.dst FROM reached r JOIN edges e ON e.src = r.goal
+  WHERE r.goal IN (SELECT page_id FROM redirects)),
+own AS (
+  SELECT page_id, min(title) AS title, max(rank) AS rank FROM nodes
+  WHERE page_id NOT IN (SELECT page_id FROM redirects) GROUP BY page_id),
+names AS (
+  SELECT page_id, title AS name FROM nodes
+  UNION SELECT r.goal, a.title FROM reached r JOIN articles a ON a.page_id = r.redirect_id)
+SELECT o.page_id, o.title, o.rank,
+       coalesce(list(n.name ORDER BY n.name) FILTER (n.name <> o.title AND n.name <> ''), []) AS aliases
+FROM own o JOIN names n ON n.page_id = o.page_id GROUP BY o.page_id, o.title, o.rank"""
+
 RECIPROCAL_LINKS_SQL = "WITH " + GRAPH_CTES + """
 SELECT DISTINCT a.src AS page_a, a.dst AS page_b FROM edges a JOIN edges b
   ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst"""

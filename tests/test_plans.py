@@ -47,7 +47,7 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, small_tables):
 
 def test_pagerank_round_reuses_link_partitioning(spark, small_tables):
     edges = main_wiki.main_edges(spark, small_tables)
-    links, vertices, hot = rank._prepare(edges)
+    links, vertices, hot = rank.prepare_graph(edges)
     try:
         ranks = vertices.select("page_id", F.lit(0.15).alias("rank"))
         spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -56,6 +56,6 @@ def test_pagerank_round_reuses_link_partitioning(spark, small_tables):
         shuffles = exchanges_outside_cache(two_rounds._jdf.queryExecution().executedPlan())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-        rank._release(links, vertices)
+        rank.release(links, vertices)
     # Two rounds: one shuffle each for the contributions, none for links or vertices.
     assert len(shuffles) == 2 and all("hashpartitioning(dst" in e for e in shuffles)
