@@ -23,37 +23,60 @@ from linkrank.llm.text import byte_strings, slices
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 300
-_LETTERS = re.compile(r"[^\W\d_]+")
+_BETWEEN_WORDS = re.compile(r"[\W\d_]+")
 _BITS = 21  # hold any Unicode code point
+_PIECE = 1 << 18  # characters whose n-grams are held at once
 
 
-def ngrams(raw: bytes) -> np.ndarray:
-    """All n-grams of one to three characters, each packed into one integer.
+def _sum_equal(ngrams: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, place = np.unique(np.concatenate(ngrams), return_inverse=True)
+    return found, np.bincount(place, np.concatenate(times), len(found)).astype(np.int64)
 
-    Letters are lower-cased; whatever stands between words becomes a blank.
+
+def count_ngrams(raw: bytes, piece: int = _PIECE) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of one to three characters and how often each occurs.
+
+    An n-gram is packed into one integer; they come in ascending order.  Letters
+    are lower-cased, and whatever stands between words becomes a blank.  A long
+    text is counted ``piece`` characters at a time, each with the two before it.
     """
     text = raw.decode("utf-8", "replace").lower()
-    if not any(map(str.isalpha, text)):
-        return np.empty(0, dtype=np.int64)
-    spaced = f" {' '.join(_LETTERS.findall(text))} "
-    chars = np.frombuffer(spaced.encode("utf-32-le"), dtype="<u4").astype(np.int64)
-    pairs = chars[:-1] << _BITS | chars[1:]
-    return np.concatenate([chars[chars != ord(" ")], pairs, pairs[:-1] << _BITS | chars[2:]])
+    found, counts = [], []
+    if any(map(str.isalpha, text)):
+        before = " "
+        for start in range(0, len(text) + 1, piece):
+            end = start + piece
+            part = _BETWEEN_WORDS.sub(" ", text[start:end] + (" " if end > len(text) else ""))
+            if before.endswith(" "):
+                part = part.removeprefix(" ")
+            chars = np.frombuffer((before + part).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+            pairs = chars[:-1] << _BITS | chars[1:]
+            single = chars[len(before):]
+            new, times = np.unique(np.concatenate([single[single != ord(" ")], pairs[len(before) - 1:],
+                                                   pairs[:-1] << _BITS | chars[2:]]), return_counts=True)
+            found.append(new)
+            counts.append(times)
+            if len(found) > 16:
+                found, counts = ([kept] for kept in _sum_equal(found, counts))
+            before = (before + part)[-2:]
+    if not found:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    return (found[0], counts[0]) if len(found) == 1 else _sum_equal(found, counts)
 
 
 def most_frequent(raw: bytes) -> np.ndarray:
     """The profile of one text; equal counts go in order of the n-grams."""
-    found, counts = np.unique(ngrams(raw), return_counts=True)
+    found, counts = count_ngrams(raw)
     return found[np.argsort(-counts, kind="stable")[:PROFILE_SIZE]]
 
 
 def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         texts: dict[str, list[bytes]] = defaultdict(list)
         for lang, raw in zip(batch["lang"].to_pylist(), byte_strings(batch["text"])):
             texts[lang].append(raw)
         for lang, raws in texts.items():
-            found, counts = np.unique(ngrams(b"\n".join(raws)), return_counts=True)
+            found, counts = count_ngrams(b"\n".join(raws))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int64()),
                  pa.array(counts, pa.int64())], names=["lang", "ngram", "times"])

@@ -21,8 +21,9 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.size(F.array_remove(pieces, "")), F.lit(0)).cast("long")
 
 
-def slices(batches: Iterable[pa.Array], most: int = 1 << 22) -> Iterator[pa.Array]:
-    """Arrow arrays cut into parts of about ``most`` bytes, so that only a small
+def slices(batches: Iterable[pa.Array | pa.RecordBatch],
+           most: int = 1 << 22) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Arrow arrays or record batches cut into parts of about ``most`` bytes, so that only a small
     part of a batch is ever held as Python objects."""
     for batch in batches:
         rows = max(1, len(batch) * most // max(batch.nbytes, 1))
