@@ -12,7 +12,7 @@ needs no model at run time and a reader can check every rule.
 from __future__ import annotations
 
 import math
-from collections import Counter
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,33 +25,58 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from linkrank.llm.text import WORD_BREAKS, byte_strings, slices
 
+_BLANK = re.compile(rb"\s")
+_WINDOWS = 1 << 20  # windows looked up at once
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_lines", "n_upper", "n_marks")
 
 
-def _repeated_words(words: list[bytes]) -> int:
+def word_numbers(raw: bytes, piece: int = 1 << 20) -> tuple[np.ndarray, int]:
+    """A number for each word, equal for equal words, and how many differ.  A
+    long text is split ``piece`` bytes at a time, on to the end of a word."""
+    numbers: dict[bytes, int] = {}
+    parts, start = [], 0
+    while start < len(raw):
+        blank = _BLANK.search(raw, start + piece)
+        end = blank.end() if blank else len(raw)
+        parts.append(np.array([numbers.setdefault(word, len(numbers)) for word in raw[start:end].split()],
+                              dtype=np.int64))
+        start = end
+    return np.concatenate(parts) if parts else np.empty(0, np.int64), len(numbers)
+
+
+def _repeated_words(words: np.ndarray, distinct: int) -> int:
     """Words inside a window of three words that occurs at least twice."""
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    if len(words) < 4:
+        return 0
+    windows = words[:-2] * distinct
+    windows += words[1:-1]
+    if distinct >= 1 << 21:  # three numbers would not fit into 63 bits
+        windows = np.unique(windows, return_inverse=True)[1]
+    windows *= distinct
+    windows += words[2:]
+    ordered = np.sort(windows)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
         return 0
-    total = covered_to = 0
-    for start, window in enumerate(windows):
-        if counts[window] > 1:
-            total += start + 3 - max(start, covered_to)
-            covered_to = start + 3
-    return total
+    inside = np.zeros(len(words), dtype=bool)
+    for start in range(0, len(windows), _WINDOWS):
+        part = windows[start:start + _WINDOWS]
+        repeated = twice[np.minimum(np.searchsorted(twice, part), len(twice) - 1)] == part
+        for shift in range(start, start + 3):
+            inside[shift:shift + len(part)] |= repeated
+    return int(inside.sum())
 
 
 def count_text(raw: bytes) -> tuple[int, ...]:
     """The counts of one text, in the order of ``COUNTS``."""
     text = raw.decode("utf-8", "replace")
-    words = raw.split()
+    words, distinct = word_numbers(raw)
     lines = [line for line in raw.split(b"\n") if line.strip()]
     return (len(words), len(text) - sum(map(text.count, WORD_BREAKS)),
             sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
-            _repeated_words(words), len(lines),
+            _repeated_words(words, distinct), len(lines),
             sum(map(str.isupper, text)), sum(map(text.count, "!?")))
 
 

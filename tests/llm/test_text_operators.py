@@ -5,7 +5,9 @@ All texts are made up for the tests, odd characters and broken rows included.
 
 import os
 import random
+import re
 import struct
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -133,6 +135,29 @@ def test_quality_of_odd_rows(spark):
     assert [r.kept for r in judged] == [False, False, False, True]
 
 
+def test_words_numbered_in_pieces():
+    for text in odd_texts(100):
+        raw = text.encode()
+        words = raw.split()
+        for piece in (1, 5, 1 << 20):
+            numbers, distinct = quality_rules.word_numbers(raw, piece)
+            assert distinct == len(set(words)) and len(numbers) == len(words)
+            assert len(set(zip(numbers.tolist(), words))) == distinct
+
+
+def test_ngrams_counted_in_pieces():
+    """Against counting slices of the whole text, for texts with runs of blanks and marks."""
+    draw = random.Random(4)
+    for text in odd_texts(200) + ["", " ", "a", "ΑΣ ΟΔΟΣ", "  ab  1 c", "12"]:
+        words = re.findall(r"[^\W\d_]+", text.lower())
+        spaced = f" {' '.join(words)} " if words else ""
+        plain = Counter(spaced[i:i + n] for n in (1, 2, 3) for i in range(len(spaced) - n + 1))
+        del plain[" "]
+        found, counts = language_id.count_ngrams(text.encode(), piece=draw.choice([1, 2, 3, 7, 50, 1 << 18]))
+        packed = {sum(ord(c) << 21 * i for i, c in enumerate(reversed(gram))): n for gram, n in plain.items()}
+        assert dict(zip(found.tolist(), counts.tolist())) == packed, text
+
+
 def test_languages_are_learned(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     odd = spark.createDataFrame([(-1, None, None), (-2, "", None), (-3, "12 !?", None)],
