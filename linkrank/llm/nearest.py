@@ -137,9 +137,12 @@ def _hits(query_ids, found) -> dict[str, pa.Array]:
 
 
 def _merged(found: DataFrame, count: int) -> DataFrame:
-    """The best of all hits of a query; one found in several trees counts once."""
-    hits = F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits"))), asc=False)
-    return found.groupBy("query_id").agg(F.slice(hits, 1, count).alias("hits"))
+    """The best of all hits of a query; one found in several trees counts once.
+    Once sorted, equal hits are neighbours, so each is compared with one other."""
+    hits = F.sort_array(F.flatten(F.collect_list("hits")), asc=False)
+    first = F.filter("hits", lambda hit, i: (i == 0) | (hit != F.get("hits", i - 1)))
+    return (found.groupBy("query_id").agg(hits.alias("hits"))
+            .select("query_id", F.slice(first, 1, count).alias("hits")))
 
 
 def usable(vector: Column, size: int) -> Column:

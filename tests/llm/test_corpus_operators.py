@@ -1,6 +1,7 @@
 """Operators over whole corpora against brute force on small made-up tables."""
 
 import random
+import time
 from itertools import product
 
 import numpy as np
@@ -166,6 +167,15 @@ def test_neighbours_are_found_and_ranked(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_merging_many_hits_takes_time_in_proportion(spark):
+    hit = F.struct((F.col("id") % 50_000).cast("double").alias("score"), (-(F.col("id") % 50_000)).alias("minus_id"))
+    found = spark.range(100_000).select(F.lit(1).alias("query_id"), F.array(hit).alias("hits"))
+    began = time.monotonic()
+    [row] = nearest._merged(found, 20).collect()
+    assert [-hit["minus_id"] for hit in row["hits"]] == list(range(49_999, 49_979, -1))
+    assert time.monotonic() - began < 15
+
+
 def test_every_query_finds_enough_neighbours_among_equal_vectors(spark):
     draw = np.random.default_rng(6)
     vectors = np.tile(draw.normal(size=6), (1500, 1))
