@@ -254,3 +254,19 @@ def test_two_ended_search_leaves_far_vertices_alone(spark, monkeypatch):
         assert [(row.hops, row.path) for row in found] == [(3, [1, 2, 3, 4])]
     assert followed <= {1, 2, 3, 4, 9}
     assert paths.shortest_path(edges, pairs.where("request_id = 2")).count() == 0
+
+
+def test_lightest_path_does_not_follow_the_linkers_of_a_busy_target(spark, monkeypatch):
+    """Made up: 1 leads to 4 over three hops, and 200 more vertices link to 4."""
+    links = [(1, 2), (2, 3), (3, 4), *((1000 + i, 4) for i in range(200)), *((3000 + i, 1000 + i) for i in range(200))]
+    followed, follow = set(), paths._follow
+
+    def watched(frontier, *rest):
+        followed.update(row.node for row in frontier.select("node").collect())
+        return follow(frontier, *rest)
+
+    monkeypatch.setattr(paths, "_follow", watched)
+    weighted = rank.link_weights(spark.createDataFrame(links, "src long, dst long"))
+    found = paths.lightest_path(weighted, spark.createDataFrame([(1, 1, 4)], "request_id long, from_id long, to_id long"))
+    assert [(row.hops, row.path, row.total_weight) for row in found.collect()] == [(3, [1, 2, 3, 4], 3.0)]
+    assert followed <= {1, 2, 3}
