@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.times import utc_hour
 from linkrank.operators import rank, views
-from linkrank.plans.main_wiki import main_articles, main_graph, main_nodes
+from linkrank.plans.main_wiki import main_articles, main_nodes, stored_graph
 from linkrank.session import scratch_path
 from linkrank.sources import tables
 
@@ -79,7 +79,7 @@ def approx_top_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def view_weighted_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of an intentional surfer whose link choices follow page views;
     returns ranked articles ``(page_id, title, rank)``."""
-    articles, edges = main_graph(spark, tables_dir)
+    articles, edges = stored_graph(spark, tables_dir)
     totals = (_matched(spark, tables_dir).groupBy("page_id")
               .agg(F.sum("views").alias("views")))
     weighted = rank.view_weights(edges, totals)

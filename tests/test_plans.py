@@ -45,6 +45,12 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, small_tables):
     assert "WindowGroupLimit" in physical(views.top_viewed_daily(spark, small_tables))
 
 
+def test_ranking_does_not_clean_the_links_again(spark, small_tables):
+    edges = main_wiki.stored_edges(spark, small_tables)
+    assert "pl_title" not in physical(rank.link_weights(edges))
+    assert sorted(edges.collect()) == sorted(main_wiki.main_edges(spark, small_tables).collect())
+
+
 def test_pagerank_round_reuses_link_partitioning(spark, small_tables):
     edges = main_wiki.main_edges(spark, small_tables)
     links, vertices, hot = rank.prepare_graph(edges)
