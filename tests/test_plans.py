@@ -51,6 +51,12 @@ def test_ranking_does_not_clean_the_links_again(spark, small_tables):
     assert sorted(edges.collect()) == sorted(main_wiki.main_edges(spark, small_tables).collect())
 
 
+def test_path_searches_do_not_clean_the_links_again(spark, small_tables):
+    nodes, links, edges = main_wiki._path_inputs(spark, small_tables, ranked=False)
+    assert not any("pl_title" in physical(df) for df in (nodes, links, edges))
+    assert sorted(edges.collect()) == sorted(main_wiki.main_edges(spark, small_tables).collect())
+
+
 def test_pagerank_round_reuses_link_partitioning(spark, small_tables):
     edges = main_wiki.main_edges(spark, small_tables)
     links, vertices, hot = rank.prepare_graph(edges)
