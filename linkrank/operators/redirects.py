@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.rank import copy_to_buckets, hot_sources, spread_links
 from linkrank.operators.stats import redirect_targets
-from linkrank.session import checkpoint_dir
+from linkrank.session import checkpoint_dir, shuffle_partitions
 
 
 def final_articles(edges: DataFrame, redirects: DataFrame) -> DataFrame:
@@ -31,17 +32,30 @@ def final_articles(edges: DataFrame, redirects: DataFrame) -> DataFrame:
     return found
 
 
-def merged_redirect_links(edges: DataFrame, redirects: DataFrame) -> DataFrame:
+def _followed(counted: DataFrame, ends: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """``counted`` with the ``redirect`` and ``final_id`` of each target in ``ends``, and
+    nulls for others.  Links to one of the ``hot`` targets are spread over tasks."""
+    links = counted.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "links")
+    ends = ends.withColumnRenamed("redirect", "src").withColumn("redirect", F.lit(True))
+    keys = ["src"]
+    if hot is not None:
+        links = spread_links(links, hot, shuffle_partitions(counted.sparkSession))
+        ends, keys = copy_to_buckets(ends, hot), ["src", "salt"]
+    return (links.join(ends, keys, "left")
+            .select(F.col("dst").alias("src"), F.col("src").alias("dst"), "links", "redirect", "final_id"))
+
+
+def merged_redirect_links(edges: DataFrame, redirects: DataFrame, min_hot_degree: int | None = None) -> DataFrame:
     """``(src, dst, links)`` between non-redirects, where a link to a redirect
     counts for each of its final articles.  Repeated links and self-links count;
     links to redirects that lead nowhere vanish."""
-    ids = redirects.select(F.col("page_id").alias("dst"))
-    counted = (edges.join(ids.withColumnRenamed("dst", "src"), "src", "left_anti")
+    ids = redirects.select(F.col("page_id").alias("redirect")).distinct()
+    ends = ids.join(final_articles(edges, redirects).withColumnRenamed("redirect_id", "redirect"), "redirect", "left")
+    counted = (edges.join(ids.withColumnRenamed("redirect", "src"), "src", "left_anti")
                .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links")))
-    through = (counted.join(final_articles(edges, redirects).withColumnRenamed("redirect_id", "dst"), "dst")
-               .select("src", F.col("final_id").alias("dst"), "links"))
-    return (counted.join(ids, "dst", "left_anti").unionByName(through)
-            .groupBy("src", "dst").agg(F.sum("links").alias("links")))
+    hot = hot_sources(edges.select(F.col("dst").alias("src")), shuffle_partitions(edges.sparkSession), min_hot_degree)
+    return (_followed(counted, ends, hot).where(F.col("redirect").isNull() | F.col("final_id").isNotNull())
+            .groupBy("src", F.coalesce("final_id", "dst").alias("dst")).agg(F.sum("links").alias("links")))
 
 
 def search_directory(nodes: DataFrame, articles: DataFrame, edges: DataFrame,

@@ -56,6 +56,21 @@ def test_redirects_are_followed_to_their_ends(spark):
     assert sorted(map(tuple, merged.collect())) == [(1, 1, 2), (1, 2, 3), (2, 2, 1)]
 
 
+def test_links_to_a_hub_are_merged_by_many_tasks(spark):
+    # 200 pages link to hub 0, and each second one also to redirect 1000, which leads there.
+    rows = [(n, 0) for n in range(1, 201)] + [(n, 1000) for n in range(2, 201, 2)] + [(1000, 0), (5, 1001)]
+    edges = spark.createDataFrame(rows, "src bigint, dst bigint")
+    ids = spark.createDataFrame([(1000,), (1001,), (1000,)], "page_id bigint")
+    expected = [(n, 0, 1 + (n % 2 == 0)) for n in range(1, 201)]
+    for min_hot_degree in (20, None):
+        merged = redirects.merged_redirect_links(edges, ids, min_hot_degree)
+        assert sorted(map(tuple, merged.collect())) == expected
+    hot = rank.hot_sources(edges.select(F.col("dst").alias("src")), 4, min_degree=20)
+    ends = spark.createDataFrame([(1000, 0)], "redirect bigint, final_id bigint")
+    followed = redirects._followed(edges.withColumn("links", F.lit(1)), ends, hot).where("dst = 0")
+    assert followed.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_prefixes_meet_only_titles_they_start(spark):
     titles = ["List_of_rivers", "List_of_roads", "List_of_" + "x" * 300, "Listing"]
     nodes = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(titles)],
