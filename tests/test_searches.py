@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from linkrank.operators import forecast, paths, rank, redirects, search
+from linkrank.operators import forecast, paths, picking, rank, redirects, search
 from linkrank.operators import views as view_ops
 from linkrank.plans import main_wiki
 from linkrank.sources import tables
@@ -33,6 +33,28 @@ def test_paths_through_a_hub_do_not_depend_on_spreading(spark):
     assert {r.request_id: r.path for r in spread} == {1: [1000, 0, 7, 2000], 2: [1001, 0, 5]}
 
 
+def test_search_picks_rows_before_shuffling(spark, monkeypatch):
+    """Ends that are done stay out of later levels, and answers don't depend on how rows are picked."""
+    links = [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (6, 7), *((10, n) for n in range(11, 60)), (11, 99)]
+    edges = spark.createDataFrame(links, "src bigint, dst bigint")
+    pairs = spark.createDataFrame([(1, 1, 7), (2, 10, 99), (3, 7, 1)], PAIRS)
+    pick, picked = paths.rows_among, []
+
+    def watched(rows, wanted, count, keys):
+        found = pick(rows, wanted, count, keys)
+        if keys == ["from_id"]:
+            picked.append({row.from_id for row in found.select("from_id").collect()})
+        return found
+
+    monkeypatch.setattr(paths, "rows_among", watched)
+    answers = [paths.shortest_path(edges, pairs).collect()]
+    assert len(picked) > 2 and picked[-1] == {1}
+    monkeypatch.setattr(picking, "FEW_ROWS", 0)
+    answers.append(paths.shortest_path(edges, pairs).collect())
+    for found in answers:
+        assert {row.request_id: row.path for row in found} == {1: [1, 2, 3, 4, 5, 6, 7], 2: [10, 11, 99]}
+
+
 def test_nodes_dearer_than_every_target_are_left_out(spark):
     wanted = spark.createDataFrame([(1, 2), (1, 3), (5, 2), (5, 9)], "from_id bigint, to_id bigint")
     best = spark.createDataFrame([(1, 2, 0.5), (1, 3, 2.0), (1, 4, 7.0), (5, 2, 1.0)],
