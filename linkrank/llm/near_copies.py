@@ -34,6 +34,7 @@ from linkrank.llm.documents import one_row_each
 from linkrank.llm.shingles import mixed, shingle_set
 from linkrank.llm.text import byte_strings, slices
 from linkrank.operators.components import connected_components
+from linkrank.operators.picking import rows_among
 from linkrank.session import checkpoint_dir
 
 #: At 12 bands of 3 hashes, a pair of similarity 0.85 meets in no table with a
@@ -199,7 +200,8 @@ def near_copies(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80,
     texts, key = docs.select("doc_id", "text"), ["leader", "first", "second"]
 
     def compared(meetings: DataFrame) -> DataFrame:
-        return (meetings.join(texts, "doc_id").groupBy(*key)
+        ids = meetings.select("doc_id").distinct().checkpoint()
+        return (meetings.join(rows_among(texts, ids, ids.count(), ["doc_id"]), "doc_id").groupBy(*key)
                 .applyInArrow(_compare(shingle_words, percent), "leader long, doc_id long, root long").checkpoint())
 
     meetings = first_meetings(followers, block_rows, block_shingles)

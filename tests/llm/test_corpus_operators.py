@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkrank.llm import hilbert_shards, near_copies, nearest, repeated_passages, shingles, source_mix
 from linkrank.llm.suffix_array import common_prefixes, suffix_array
 from linkrank.llm.text import word_count
+from linkrank.operators import picking
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int"
 
@@ -49,6 +50,21 @@ def test_near_copies_match_all_pairs(spark):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_only_texts_to_compare_are_moved(spark, monkeypatch):
+    docs, _ = corpus(spark)
+    pick, picked = near_copies.rows_among, []
+
+    def watched(rows, *rest):
+        picked.append({row.doc_id for row in pick(rows, *rest).collect()})
+        return pick(rows, *rest)
+
+    monkeypatch.setattr(near_copies, "rows_among", watched)
+    found = sorted(near_copies.near_copies(docs, shingle_words=3, percent=85).collect())
+    assert picked and all(0 < len(ids) < 20 for ids in picked)
+    monkeypatch.setattr(picking, "FEW_ROWS", 0)
+    assert sorted(near_copies.near_copies(docs, shingle_words=3, percent=85).collect()) == found
+
+
 def test_comparisons_grow_with_a_group(spark):
     """Made-up groups in which all but five documents hang on the leader."""
     meetings = []
